@@ -3,7 +3,7 @@
 All of them are built-in Spark expressions, so they stay inside whole-stage code generation.
 """
 
-from pitwall.functions.columns import (  # noqa: F401 re-exported names
+from pitwall.functions.columns import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
     TICKS_PER_SECOND,
@@ -19,3 +19,9 @@ from pitwall.functions.columns import (  # noqa: F401 re-exported names
     token,
     tokens,
 )
+
+__all__ = [
+    "DECIMAL_PATTERN", "INTEGER_PATTERN", "TICKS_PER_SECOND", "ensure_array", "has_bit", "is_human",
+    "iso_utc_timestamp", "parse_decimal", "parse_integer", "race_id_from_path", "seconds",
+    "strip_whitespace", "token", "tokens",
+]

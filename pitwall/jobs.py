@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import laps, results
-from pitwall.sources import ledger, race_json, tables
+from pitwall.operators import laps, pits, results, telemetry
+from pitwall.sources import ledger, race_json, race_log, tables
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,100 @@ def sector_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def theoretical_best_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best real lap against the sum of best sectors, per driver and race."""
     return laps.theoretical_best_lap(_docs(spark, data_dir))
+
+
+# --- race logs ------------------------------------------------------------------------------
+
+def _log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return race_log.log_files(tables.race_log(spark, data_dir), tables.deliveries(spark, data_dir))
+
+
+def _classified(spark: SparkSession, data_dir: str):
+    files = _log_files(spark, data_dir)
+    return files, race_log.classify_lines(race_log.log_lines(files))
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, classified = _classified(spark, data_dir)
+    return race_log.telemetry_events(files, classified)
+
+
+def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered lines of every current log file."""
+    return race_log.log_lines(_log_files(spark, data_dir)).select("race_id", "line_no", "line")
+
+
+def log_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meaningful log lines tagged players, tires or events."""
+    return race_log.log_sections(_classified(spark, data_dir)[1])
+
+
+def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed log lines with section and reason."""
+    return race_log.log_rejects(_classified(spark, data_dir)[1])
+
+
+def validate_race_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current log file: sections found, lines accepted and rejected."""
+    return race_log.validate_race_log(*_classified(spark, data_dir))
+
+
+def log_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's players section as a roster."""
+    return race_log.log_drivers(_classified(spark, data_dir)[1])
+
+
+def log_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's tire compounds per declared index."""
+    return race_log.log_compounds(_classified(spark, data_dir)[1])
+
+
+def log_max_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tank size per log file and the fuel-percentage divisor."""
+    return race_log.log_max_fuel(*_classified(spark, data_dir))
+
+
+def telemetry_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed telemetry events with percentages and time order."""
+    return _events(spark, data_dir)
+
+
+def start_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid slots from Start events."""
+    return telemetry.start_grid(_events(spark, data_dir))
+
+
+def best_lap_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest gap between consecutive Lap events per race."""
+    files, classified = _classified(spark, data_dir)
+    return telemetry.best_lap_time(files, race_log.telemetry_events(files, classified))
+
+
+def lap_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps from boundary events, before pit corrections."""
+    return telemetry.lap_windows(_events(spark, data_dir))
+
+
+def pit_lap_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lap every pit event is charged to."""
+    return pits.pit_lap_assignment(_events(spark, data_dir))
+
+
+def lap_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pit-aware lap table from telemetry."""
+    return pits.lap_details(_events(spark, data_dir))
+
+
+def pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pit stops: entry paired with exit."""
+    return pits.pit_stops(_events(spark, data_dir))
+
+
+def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stints between pit stops per driver."""
+    return pits.stint_summary(pits.lap_details(_events(spark, data_dir)))
+
+
+def damage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loss of hit points between consecutive events of a driver."""
+    return telemetry.damage_events(_events(spark, data_dir))
