@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.session import materialize
+
 from pitwall.operators import laps, pits, results, telemetry
+from pitwall.plans import careers, quality, standings, tires, tracks
 from pitwall.sources import ledger, race_json, race_log, tables
 
 
@@ -17,6 +20,11 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_json.race_docs(tables.race_json(spark, data_dir), tables.deliveries(spark, data_dir))
 
 
+def _shared_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed documents, materialized once for jobs that read them along several branches."""
+    return materialize(_docs(spark, data_dir))
+
+
 # --- ledger -------------------------------------------------------------------------------
 
 def current_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +95,13 @@ def _log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_log.log_files(tables.race_log(spark, data_dir), tables.deliveries(spark, data_dir))
 
 
-def _classified(spark: SparkSession, data_dir: str):
-    files = _log_files(spark, data_dir)
-    return files, race_log.classify_lines(race_log.log_lines(files))
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return race_log.classify_lines(race_log.log_lines(_log_files(spark, data_dir)))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    files, classified = _classified(spark, data_dir)
-    return race_log.telemetry_events(files, classified)
+    """Telemetry events, materialized once: lap windows, pit charging and the grid all read them."""
+    return materialize(race_log.telemetry_events(_classified(spark, data_dir)))
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,37 +111,37 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meaningful log lines tagged players, tires or events."""
-    return race_log.log_sections(_classified(spark, data_dir)[1])
+    return race_log.log_sections(_classified(spark, data_dir))
 
 
 def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed log lines with section and reason."""
-    return race_log.log_rejects(_classified(spark, data_dir)[1])
+    return race_log.log_rejects(_classified(spark, data_dir))
 
 
 def validate_race_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current log file: sections found, lines accepted and rejected."""
-    return race_log.validate_race_log(*_classified(spark, data_dir))
+    return race_log.validate_race_log(_classified(spark, data_dir))
 
 
 def log_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's players section as a roster."""
-    return race_log.log_drivers(_classified(spark, data_dir)[1])
+    return race_log.log_drivers(_classified(spark, data_dir))
 
 
 def log_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's tire compounds per declared index."""
-    return race_log.log_compounds(_classified(spark, data_dir)[1])
+    return race_log.log_compounds(_classified(spark, data_dir))
 
 
 def log_max_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tank size per log file and the fuel-percentage divisor."""
-    return race_log.log_max_fuel(*_classified(spark, data_dir))
+    return race_log.log_max_fuel(_classified(spark, data_dir))
 
 
 def telemetry_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed telemetry events with percentages and time order."""
-    return _events(spark, data_dir)
+    return race_log.telemetry_events(_classified(spark, data_dir))
 
 
 def start_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +151,9 @@ def start_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_lap_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest gap between consecutive Lap events per race."""
-    files, classified = _classified(spark, data_dir)
-    return telemetry.best_lap_time(files, race_log.telemetry_events(files, classified))
+    classified = _classified(spark, data_dir)
+    races = classified.select("race_id").distinct()
+    return telemetry.best_lap_time(races, race_log.telemetry_events(classified))
 
 
 def lap_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +184,242 @@ def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def damage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loss of hit points between consecutive events of a driver."""
     return telemetry.damage_events(_events(spark, data_dir))
+
+
+# --- standings, careers, tracks ------------------------------------------------------------
+
+class _RaceTables:
+    """The flat JSON-derived tables of one folder, built from a single parse of the documents."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.docs = _shared_docs(spark, data_dir)
+
+    def events(self) -> DataFrame:
+        return results.event_summary(self.docs)
+
+    def roster(self) -> DataFrame:
+        return results.driver_roster(self.docs)
+
+    def results(self) -> DataFrame:
+        return results.race_results(self.docs)
+
+    def fastest(self) -> DataFrame:
+        return results.fastest_laps(self.docs)
+
+    def laps(self) -> DataFrame:
+        return laps.lap_results(self.docs)
+
+    def lap_ticks(self) -> DataFrame:
+        return laps.lap_results_ticks(self.docs)
+
+
+def collision_draft_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collision, draft and clean laps per driver and race."""
+    return standings.collision_draft_stats(_RaceTables(spark, data_dir).laps())
+
+
+def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap to the leader and to the car ahead at the end of each lap."""
+    return standings.gap_to_leader(_RaceTables(spark, data_dir).lap_ticks())
+
+
+def laps_led(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps led per driver and race."""
+    return standings.laps_led(_RaceTables(spark, data_dir).laps())
+
+
+def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions gained and lost lap by lap."""
+    return standings.position_changes(_RaceTables(spark, data_dir).laps())
+
+
+def grid_vs_finish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid slot against final classification."""
+    t = _RaceTables(spark, data_dir)
+    return standings.grid_vs_finish(t.results(), t.roster())
+
+
+def race_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner and winning margin of each race."""
+    t = _RaceTables(spark, data_dir)
+    return standings.race_winners(t.results(), t.roster(), t.events())
+
+
+def retirements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers short of the race distance."""
+    t = _RaceTables(spark, data_dir)
+    return standings.retirements(t.results(), t.roster(), t.events())
+
+
+def driver_career(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career totals per human account."""
+    t = _RaceTables(spark, data_dir)
+    return careers.driver_career(t.roster(), t.results(), t.events(), t.fastest())
+
+
+def driver_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display names per account with first and last use."""
+    t = _RaceTables(spark, data_dir)
+    return careers.driver_name_history(t.roster(), t.events())
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head records between human accounts."""
+    t = _RaceTables(spark, data_dir)
+    return careers.head_to_head(t.roster(), t.results())
+
+
+def clan_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, starts and wins per clan."""
+    t = _RaceTables(spark, data_dir)
+    return careers.clan_standings(t.roster(), t.results())
+
+
+def country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers, starts and wins per country flag."""
+    t = _RaceTables(spark, data_dir)
+    return careers.country_stats(t.roster(), t.results())
+
+
+def driver_form_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling five-race mean finishing position per human account."""
+    t = _RaceTables(spark, data_dir)
+    return careers.driver_form_rolling(t.roster(), t.results(), t.events())
+
+
+def track_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest lap ever per track."""
+    t = _RaceTables(spark, data_dir)
+    return tracks.track_records(t.laps(), t.roster(), t.events())
+
+
+def track_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten human accounts per track by personal best."""
+    t = _RaceTables(spark, data_dir)
+    return tracks.track_leaderboard(t.laps(), t.roster(), t.events())
+
+
+def vehicle_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starts, wins and best lap per vehicle and track."""
+    t = _RaceTables(spark, data_dir)
+    return tracks.vehicle_usage(t.roster(), t.results(), t.laps(), t.events())
+
+
+def track_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks with latest attributes and usage span."""
+    return tracks.track_catalog(_RaceTables(spark, data_dir).events())
+
+
+def race_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races, tracks and participants per UTC day and event type."""
+    return tracks.race_calendar(_RaceTables(spark, data_dir).events())
+
+
+def lap_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate lap-time percentiles per track."""
+    t = _RaceTables(spark, data_dir)
+    return tracks.lap_time_percentiles(t.laps(), t.events())
+
+
+def lap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps far below the track's median lap time."""
+    t = _RaceTables(spark, data_dir)
+    return tracks.lap_outliers(t.laps(), t.events())
+
+
+def ai_vs_human(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AI against human best laps and win share per track."""
+    t = _RaceTables(spark, data_dir)
+    return tracks.ai_vs_human(t.roster(), t.laps(), t.results(), t.events())
+
+
+def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct human drivers per track and month."""
+    t = _RaceTables(spark, data_dir)
+    return tracks.approx_distinct_drivers(t.roster(), t.events())
+
+
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing latency of JSON results per upload server."""
+    t = _RaceTables(spark, data_dir)
+    return tracks.delivery_latency(t.events(), ledger.current_exports(tables.deliveries(spark, data_dir)))
+
+
+def driver_lookup(spark: SparkSession, data_dir: str, q: str = "an") -> DataFrame:
+    """Race entries whose driver name contains the search text."""
+    return quality.driver_lookup(_RaceTables(spark, data_dir).roster(), q)
+
+
+# --- tires, fuel, pits ---------------------------------------------------------------------
+
+class _LogTables:
+    """The log-derived tables of one folder, built from a single split of the files."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.classified = _classified(spark, data_dir)
+        self._events = None
+
+    def events(self) -> DataFrame:
+        if self._events is None:
+            self._events = materialize(race_log.telemetry_events(self.classified))
+        return self._events
+
+    def details(self) -> DataFrame:
+        return pits.lap_details(self.events())
+
+    def compounds(self) -> DataFrame:
+        return race_log.log_compounds(self.classified)
+
+    def max_fuel(self) -> DataFrame:
+        return race_log.log_max_fuel(self.classified)
+
+    def rejects(self) -> DataFrame:
+        return race_log.log_rejects(self.classified)
+
+
+def lap_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of clean lap times per driver and race."""
+    return tires.lap_consistency(_LogTables(spark, data_dir).details())
+
+
+def lap_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lap-time totals by track and compound with subtotals."""
+    g = _LogTables(spark, data_dir)
+    return tires.lap_stats_rollup(g.details(), _RaceTables(spark, data_dir).events(), g.compounds())
+
+
+def compound_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pace and wear per track and compound."""
+    g = _LogTables(spark, data_dir)
+    return tires.compound_performance(g.details(), _RaceTables(spark, data_dir).events(), g.compounds())
+
+
+def tire_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lap-time growth per lap of tire age per track and compound."""
+    g = _LogTables(spark, data_dir)
+    return tires.tire_degradation(g.details(), _RaceTables(spark, data_dir).events(), g.compounds())
+
+
+def fuel_per_lap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tank share used per clean lap per track."""
+    g = _LogTables(spark, data_dir)
+    return tires.fuel_per_lap(g.details(), _RaceTables(spark, data_dir).events(), g.max_fuel())
+
+
+def pit_lane_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time cost of a pit stop per track."""
+    return tires.pit_lane_loss(_LogTables(spark, data_dir).details(), _RaceTables(spark, data_dir).events())
+
+
+# --- cross-checks and quality --------------------------------------------------------------
+
+def race_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON lap times against log lap times, lap by lap."""
+    return quality.race_reconcile(_RaceTables(spark, data_dir).lap_ticks(), _LogTables(spark, data_dir).details())
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality figures per upload server."""
+    d = tables.deliveries(spark, data_dir)
+    return quality.quality_report(ledger.current_exports(d), validate_race_json(spark, data_dir),
+                                  _LogTables(spark, data_dir).rejects(), ledger.race_pairing(d))

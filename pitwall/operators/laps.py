@@ -40,12 +40,13 @@ def lap_ends(docs: DataFrame) -> DataFrame:
     )
 
 
-def lap_results(docs: DataFrame) -> DataFrame:
-    """Each driver's lap time and start and end position on every completed lap.
+LAP_RESULT_COLUMNS = ["race_id", "driver_index", "lap", "lap_time", "c_flag", "own_c_flag", "time_start",
+                      "time_end", "position_start", "position_end"]
 
-    position_end is a dense rank of elapsed ticks within race and lap (1, 1, 2 on a tie);
-    position_start is the previous lap's position_end, or the grid slot on the first row.
-    """
+
+def lap_results_ticks(docs: DataFrame) -> DataFrame:
+    """lap_results plus the exact tick values: end_ticks (since the driver's first crossing)
+    and lap_ticks."""
     ends = lap_ends(docs)
     in_order = _by_driver().orderBy("lap")
     at_lap = Window.partitionBy("race_id", "lap").orderBy(F.col("elapsed").asc_nulls_last())
@@ -63,9 +64,20 @@ def lap_results(docs: DataFrame) -> DataFrame:
         seconds("elapsed").alias("time_end"),
         F.coalesce(F.lag("position_end").over(in_order), F.col("start_position")).alias("position_start"),
         "position_end",
+        F.col("elapsed").alias("end_ticks"),
+        (F.col("elapsed") - F.col("prev_elapsed")).alias("lap_ticks"),
     )
 
 
+def lap_results(docs: DataFrame) -> DataFrame:
+    """Each driver's lap time and start and end position on every completed lap.
+
+    position_end is a dense rank of elapsed ticks within race and lap (1, 1, 2 on a tie);
+    position_start is the previous lap's position_end, or the grid slot on the first row.
+    """
+    return lap_results_ticks(docs).select(*LAP_RESULT_COLUMNS)
+
+
 def sector_splits(docs: DataFrame) -> DataFrame:
     """Sector times of completed laps, in ticks.
 

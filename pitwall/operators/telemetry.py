@@ -36,16 +36,18 @@ def start_grid(events: DataFrame) -> DataFrame:
             .agg((F.max("seq") + 1).cast("long").alias("start_position")))
 
 
-def best_lap_time(files: DataFrame, events: DataFrame) -> DataFrame:
+def best_lap_time(races: DataFrame, events: DataFrame) -> DataFrame:
     """Per log file, the smallest gap between one driver's consecutive Lap events.
 
+    ``races`` lists every log file's race_id, so files without Lap events get the fallback.
+
     Only Lap events count, so the opening and finishing laps never do; a repeated Lap line
     gives a gap of 0, which counts.
     """
     laps = events.filter(F.col("type") == "Lap")
     gaps = laps.select("race_id", (F.col("time") - F.lag("time").over(_by_driver_in_time())).alias("gap"))
     best = gaps.groupBy("race_id").agg(F.min("gap").alias("best"))
-    out = files.select("race_id").join(best, "race_id", "left")
+    out = races.select("race_id").join(best, "race_id", "left")
     ticks = F.coalesce(F.col("best"), F.lit(BEST_LAP_FALLBACK_TICKS)).cast("long")
     return out.select("race_id", ticks.alias("best_lap_ticks"), (ticks / F.lit(10000.0)).alias("best_lap_time"))
 

@@ -71,3 +71,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's working tables, under the checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "pitwall-work", name + "-" + os.urandom(6).hex())
+
+
+def materialize(df):
+    """Compute a shared intermediate table once and cut its lineage.
+
+    A reliable checkpoint: the rows are written to the cluster's checkpoint folder, so the
+    plans that fan out from it read them back instead of recomputing them, and a lost
+    executor costs a re-read rather than a recomputation from the raw files. The hash
+    partitioning of the input (by race_id) is kept, so consumers still need no shuffle.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

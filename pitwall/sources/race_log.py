@@ -147,23 +147,43 @@ def log_compounds(classified: DataFrame) -> DataFrame:
     return last.select("race_id", "compound", "c.name", "c.max_wear", "c.max_performance")
 
 
-def log_max_fuel(files: DataFrame, classified: DataFrame) -> DataFrame:
+def log_max_fuel(classified: DataFrame) -> DataFrame:
     """Tank size per log file: the last valued ``MaxFuel`` header line, else null.
 
     fuel_divisor is max_fuel when positive, else 1.0 (fuel percentages then read fuel * 100).
+    Every file has at least one line, so grouping its lines yields one row per file.
     """
-    valued = _accepted(classified, MAX_FUEL).filter(F.size("toks") >= 2).select(
-        "race_id", "line_no", parse_decimal(token("toks", 1)).alias("value"))
-    per_race = valued.groupBy("race_id").agg(F.max_by("value", "line_no").alias("max_fuel"))
-    out = files.select("race_id").join(per_race, "race_id", "left")
-    return out.select(
-        "race_id", "max_fuel",
-        F.when(F.col("max_fuel") > 0, F.col("max_fuel")).otherwise(F.lit(1.0)).alias("fuel_divisor"))
+    valued = (F.col("section") == MAX_FUEL) & F.col("reason").isNull() & (F.size("toks") >= 2)
+    per_race = classified.groupBy("race_id").agg(
+        F.max_by(F.when(valued, parse_decimal(token("toks", 1))), F.when(valued, F.col("line_no"))).alias("max_fuel"))
+    return per_race.select("race_id", "max_fuel", _fuel_divisor(F.col("max_fuel")).alias("fuel_divisor"))
+
+
+def _fuel_divisor(max_fuel):
+    return F.when(max_fuel > 0, max_fuel).otherwise(F.lit(1.0))
 
 
 def raw_events(classified: DataFrame) -> DataFrame:
-    """Accepted event lines typed, with seq = 0-based position among them in file order."""
-    df = _accepted(classified, EVENTS)
+    """Accepted event lines typed, with seq = 0-based position among them in file order.
+
+    Each event also gets its compound's max_wear and the race's fuel_divisor. Both lookups
+    are windows over the race's own lines (tire lines and event lines share the window
+    partition of their compound index), so no join and no second pass over the lines.
+    """
+    is_event = (F.col("section") == EVENTS) & F.col("reason").isNull()
+    is_tire = (F.col("section") == TIRES) & F.col("reason").isNull()
+    valued_fuel = (F.col("section") == MAX_FUEL) & F.col("reason").isNull() & (F.size("toks") >= 2)
+    compound_key = F.when(is_tire, parse_integer(token("toks", 0))).when(is_event, parse_integer(token("toks", 6)))
+    df = classified.filter(is_event | is_tire | valued_fuel).withColumn("compound_key", compound_key)
+    per_compound = Window.partitionBy("race_id", "compound_key")
+    per_race = Window.partitionBy("race_id")
+    df = df.select(
+        "*",
+        F.max_by(F.when(is_tire, parse_decimal(token("toks", 2))), F.when(is_tire, F.col("line_no")))
+        .over(per_compound).alias("max_wear"),
+        F.max_by(F.when(valued_fuel, parse_decimal(token("toks", 1))), F.when(valued_fuel, F.col("line_no")))
+        .over(per_race).alias("max_fuel"),
+    ).filter(is_event)
     in_file = Window.partitionBy("race_id").orderBy("line_no")
     return df.select(
         "race_id",
@@ -175,35 +195,38 @@ def raw_events(classified: DataFrame) -> DataFrame:
         parse_integer(token("toks", 3)).alias("laps"),
         parse_decimal(token("toks", 4)).alias("fuel"),
         parse_decimal(token("toks", 5)).alias("tire_wear"),
-        parse_integer(token("toks", 6)).alias("tire_compound"),
+        F.col("compound_key").alias("tire_compound"),
         parse_integer(token("toks", 7)).alias("hit_points"),
+        "max_wear",
+        _fuel_divisor(F.col("max_fuel")).alias("fuel_divisor"),
     )
 
 
-def telemetry_events(files: DataFrame, classified: DataFrame) -> DataFrame:
+TELEMETRY_COLUMNS = ["race_id", "seq", "line_no", "time", "type", "driver_id", "laps", "fuel", "tire_wear",
+                     "tire_compound", "hit_points", "max_wear", "tire_percentage", "fuel_percentage", "health",
+                     "event_order"]
+
+
+def telemetry_events(classified: DataFrame) -> DataFrame:
     """Typed telemetry with tire and fuel percentages, health and a stable time order.
 
     tire_percentage = 100 - tire_wear / max_wear * 100 (null without a usable max_wear, not
     clamped); fuel_percentage = fuel / fuel_divisor * 100; event_order ranks (time, seq).
     """
     ev = raw_events(classified)
-    compounds = log_compounds(classified).select(
-        "race_id", F.col("compound").alias("tire_compound"), "max_wear")
-    fuel = log_max_fuel(files, classified).select("race_id", "fuel_divisor")
-    ev = ev.join(compounds, ["race_id", "tire_compound"], "left").join(fuel, "race_id", "left")
     usable_wear = F.when(F.col("max_wear") != 0, F.col("max_wear"))
     by_time = Window.partitionBy("race_id").orderBy("time", "seq")
     return ev.select(
         "race_id", "seq", "line_no", "time", "type", "driver_id", "laps", "fuel", "tire_wear",
         "tire_compound", "hit_points", "max_wear",
         (F.lit(100.0) - F.col("tire_wear") / usable_wear * F.lit(100.0)).alias("tire_percentage"),
-        (F.col("fuel") / F.coalesce(F.col("fuel_divisor"), F.lit(1.0)) * F.lit(100.0)).alias("fuel_percentage"),
+        (F.col("fuel") / F.col("fuel_divisor") * F.lit(100.0)).alias("fuel_percentage"),
         (F.col("hit_points") / F.lit(100.0)).alias("health"),
         F.row_number().over(by_time).cast("long").alias("event_order"),
     )
 
 
-def validate_race_log(files: DataFrame, classified: DataFrame) -> DataFrame:
+def validate_race_log(classified: DataFrame) -> DataFrame:
     """Per current log file: sections found and lines accepted or rejected in each."""
     before_events = F.col("events_at").isNull() | (F.col("line_no") < F.col("events_at"))
     ok = F.col("reason").isNull()
@@ -216,10 +239,7 @@ def validate_race_log(files: DataFrame, classified: DataFrame) -> DataFrame:
         F.count(F.when((F.col("section") == EVENTS) & ok, 1)).alias("event_lines"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected_lines"),
     )
-    out = files.select("race_id").join(per_race, "race_id", "left")
-    return out.select(
-        "race_id",
-        *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("has_players", "has_tires", "has_events")],
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ("player_lines", "compound_lines", "event_lines", "rejected_lines")],
+    return per_race.select(
+        "race_id", "has_players", "has_tires", "has_events",
+        *[F.col(c).cast("long").alias(c) for c in ("player_lines", "compound_lines", "event_lines", "rejected_lines")],
     )
