@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.session import materialize
+from pitwall.session import materialize, work_dir
 
 from pitwall.operators import laps, pits, results, telemetry
-from pitwall.plans import careers, quality, standings, tires, tracks
+from pitwall.plans import careers, export, quality, standings, tires, tracks
 from pitwall.sources import ledger, race_json, race_log, tables
 
 
@@ -423,3 +423,17 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     d = tables.deliveries(spark, data_dir)
     return quality.quality_report(ledger.current_exports(d), validate_race_json(spark, data_dir),
                                   _LogTables(spark, data_dir).rejects(), ledger.race_pairing(d))
+
+
+# --- exports -------------------------------------------------------------------------------
+
+def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export current JSON files to six tables; returns rows written per race."""
+    out_dir = out_dir or work_dir(spark, "json-export")
+    return export.export_race_json(tables.race_json(spark, data_dir), tables.deliveries(spark, data_dir), out_dir)
+
+
+def log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export current log files to lap details, roster, compounds and rejects; rows per file."""
+    out_dir = out_dir or work_dir(spark, "log-export")
+    return export.export_race_log(tables.race_log(spark, data_dir), tables.deliveries(spark, data_dir), out_dir)
