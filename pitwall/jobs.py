@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.session import materialize, work_dir
+from pitwall.session import shared, work_dir
 
 from pitwall.operators import laps, pits, results, telemetry
 from pitwall.plans import careers, export, quality, standings, tires, tracks
@@ -22,7 +22,7 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shared_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed documents, materialized once for jobs that read them along several branches."""
-    return materialize(_docs(spark, data_dir))
+    return shared(_docs(spark, data_dir))
 
 
 # --- ledger -------------------------------------------------------------------------------
@@ -101,7 +101,7 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry events, materialized once: lap windows, pit charging and the grid all read them."""
-    return materialize(race_log.telemetry_events(_classified(spark, data_dir)))
+    return shared(race_log.telemetry_events(_classified(spark, data_dir)))
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +361,7 @@ class _LogTables:
 
     def events(self) -> DataFrame:
         if self._events is None:
-            self._events = materialize(race_log.telemetry_events(self.classified))
+            self._events = shared(race_log.telemetry_events(self.classified))
         return self._events
 
     def details(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators import laps, pits, results
-from pitwall.session import materialize
+from pitwall.session import shared
 from pitwall.sources import race_log
 from pitwall.sources.ledger import current_contents
 from pitwall.sources.race_json import parse_files
@@ -69,7 +69,7 @@ def export_race_json(race_json: DataFrame, deliveries: DataFrame, out_dir: str,
     spark = race_json.sparkSession
     version = version or new_version()
     files = current_contents(race_json, deliveries, "json")
-    parsed = materialize(parse_files(files).select(
+    parsed = shared(parse_files(files).select(
         "race_id", "path", "delivery_id", "server", "doc", "is_object").repartition("race_id"))
     docs = parsed.filter("is_object")
     quarantine = parsed.filter(~F.col("is_object")).select(
@@ -115,8 +115,8 @@ def export_race_log(race_log_df: DataFrame, deliveries: DataFrame, out_dir: str,
     spark = race_log_df.sparkSession
     version = version or new_version()
     files = race_log.log_files(race_log_df, deliveries)
-    classified = materialize(race_log.classify_lines(race_log.log_lines(files)))
-    events = materialize(race_log.telemetry_events(classified))
+    classified = shared(race_log.classify_lines(race_log.log_lines(files)))
+    events = shared(race_log.telemetry_events(classified))
     for name, df in log_tables(classified, events).items():
         write_version(df.sortWithinPartitions("race_id"), out_dir, name, version)
     written = {name: read_latest(spark, out_dir, name) for name in LOG_TABLES}

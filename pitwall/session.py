@@ -73,13 +73,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base.rstrip("/"), "pitwall-work", name + "-" + os.urandom(6).hex())
 
 
-def materialize(df):
-    """Compute a shared intermediate table once and cut its lineage.
+def shared(df):
+    """Keep an intermediate that several branches of one plan read, computed once.
 
-    A reliable checkpoint: the rows are written to the cluster's checkpoint folder, so the
-    plans that fan out from it read them back instead of recomputing them, and a lost
-    executor costs a re-read rather than a recomputation from the raw files. The hash
-    partitioning of the input (by race_id) is kept, so consumers still need no shuffle.
+    Persisted in memory with spill to disk. Unlike a checkpoint, a cached plan keeps its
+    hash partitioning (by race_id), so the windows and joins reading it need no shuffle; a
+    lost executor's blocks are recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def materialize(df, key: str | None = None):
+    """Compute a table once and cut its lineage with a reliable checkpoint.
+
+    The rows are written to the cluster's checkpoint folder. A checkpoint forgets the
+    partitioning, so ``key`` re-partitions the result when consumers group by it.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = df.checkpoint(eager=True)
+    return out.repartition(key) if key else out

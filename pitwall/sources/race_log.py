@@ -46,17 +46,31 @@ def log_lines(files: DataFrame) -> DataFrame:
                         F.regexp_replace("raw", "\r$", "").alias("line"))
 
 
+# Typed views of the tokens, parsed once per line: (column, token index, parser).
+_TYPED_TOKENS = (
+    ("i0", 0, parse_integer), ("i2", 2, parse_integer), ("i3", 3, parse_integer),
+    ("i6", 6, parse_integer), ("i7", 7, parse_integer),
+    ("d1", 1, parse_decimal), ("d2", 2, parse_decimal), ("d3", 3, parse_decimal),
+    ("d4", 4, parse_decimal), ("d5", 5, parse_decimal),
+)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Tag every line with its section and, when malformed, a reject reason.
 
-    Columns added: text (stripped), toks, section (players, tires, events, max_fuel or null
-    for lines that give no row) and reason (null for accepted lines). Markers are
-    case-sensitive prefix tests on the stripped text. Before the first ``Events`` line,
-    ``PlayerCount`` and ``TireCompoundCount`` switch the section and ``MaxFuel`` lines carry
-    the tank size; after it every line is an event except further ``Events`` lines.
+    Columns added: text (stripped), toks, n (token count), typed tokens i0, i2, i3, i6, i7
+    (integers) and d1 to d5 (decimals), section (players, tires, events, max_fuel or null for
+    lines that give no row) and reason (null for accepted lines). Markers are case-sensitive
+    prefix tests on the stripped text. Before the first ``Events`` line, ``PlayerCount`` and
+    ``TireCompoundCount`` switch the section and ``MaxFuel`` lines carry the tank size; after
+    it every line is an event except further ``Events`` lines.
+
+    The tokens are parsed once, below the section windows: filters on the section or the
+    reason cannot be pushed beneath a window, so the parsing is never repeated per use.
     """
-    text = strip_whitespace("line")
-    df = lines.withColumn("text", text)
+    df = lines.withColumn("text", strip_whitespace("line")).withColumn("toks", tokens("text"))
+    df = df.select("*", F.size("toks").alias("n"),
+                   *[parse(token("toks", i)).alias(name) for name, i, parse in _TYPED_TOKENS])
     whole_file = Window.partitionBy("race_id")
     so_far = Window.partitionBy("race_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     header_switch = F.when(_starts("PlayerCount"), F.lit(PLAYERS)).when(_starts("TireCompoundCount"), F.lit(TIRES))
@@ -76,21 +90,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(_starts("Events"), F.lit(None))
         .otherwise(F.lit(EVENTS))
     )
-    df = df.withColumn("section", section).withColumn("toks", tokens("text"))
-    n = F.size("toks")
-    bad_players = parse_integer(token("toks", 0)).isNull()
-    bad_tires = parse_integer(token("toks", 0)).isNull() | parse_decimal(token("toks", 2)).isNull() | parse_decimal(token("toks", 3)).isNull()
-    bad_events = (parse_integer(token("toks", 0)).isNull() | parse_integer(token("toks", 2)).isNull() | parse_integer(token("toks", 3)).isNull()
-                  | parse_decimal(token("toks", 4)).isNull() | parse_decimal(token("toks", 5)).isNull()
-                  | parse_integer(token("toks", 6)).isNull() | parse_integer(token("toks", 7)).isNull())
+    df = df.withColumn("section", section)
+    n = F.col("n")
+
+    def missing(*names):
+        out = F.lit(False)
+        for name in names:
+            out = out | F.col(name).isNull()
+        return out
+
     s = F.col("section")
     reason = (
         F.when(s.isin(PLAYERS, TIRES) & (n < 4), F.lit(TOO_FEW_TOKENS))
-        .when((s == PLAYERS) & bad_players, F.lit(BAD_NUMBER))
-        .when((s == TIRES) & bad_tires, F.lit(BAD_NUMBER))
+        .when((s == PLAYERS) & missing("i0"), F.lit(BAD_NUMBER))
+        .when((s == TIRES) & missing("i0", "d2", "d3"), F.lit(BAD_NUMBER))
         .when((s == EVENTS) & (n < 8), F.lit(TOO_FEW_TOKENS))
-        .when((s == EVENTS) & bad_events, F.lit(BAD_NUMBER))
-        .when((s == MAX_FUEL) & (n >= 2) & parse_decimal(token("toks", 1)).isNull(), F.lit(BAD_NUMBER))
+        .when((s == EVENTS) & missing("i0", "i2", "i3", "d4", "d5", "i6", "i7"), F.lit(BAD_NUMBER))
+        .when((s == MAX_FUEL) & (n >= 2) & missing("d1"), F.lit(BAD_NUMBER))
     )
     return df.withColumn("reason", reason)
 
@@ -126,7 +142,7 @@ def log_drivers(classified: DataFrame) -> DataFrame:
     full = strip_whitespace(F.regexp_replace(after_tok3, r"^\[[^\]]*\]", ""))
     return df.select(
         "race_id", "line_no",
-        parse_integer(token("toks", 0)).alias("driver_id"),
+        F.col("i0").alias("driver_id"),
         token("toks", 1).alias("steam_id"),
         F.when(tagged, tok4).otherwise(F.lit("")).alias("team"),
         F.when(tagged, F.when(after_tok4 != "", after_tok4)).otherwise(tok4).alias("name"),
@@ -138,10 +154,9 @@ def log_compounds(classified: DataFrame) -> DataFrame:
     """Tire compounds per declared index; the last line for an index wins."""
     df = _accepted(classified, TIRES).select(
         "race_id", "line_no",
-        parse_integer(token("toks", 0)).alias("compound"),
-        F.struct(token("toks", 1).alias("name"),
-                 parse_decimal(token("toks", 2)).alias("max_wear"),
-                 parse_decimal(token("toks", 3)).alias("max_performance")).alias("c"),
+        F.col("i0").alias("compound"),
+        F.struct(token("toks", 1).alias("name"), F.col("d2").alias("max_wear"),
+                 F.col("d3").alias("max_performance")).alias("c"),
     )
     last = df.groupBy("race_id", "compound").agg(F.max_by("c", "line_no").alias("c"))
     return last.select("race_id", "compound", "c.name", "c.max_wear", "c.max_performance")
@@ -153,9 +168,9 @@ def log_max_fuel(classified: DataFrame) -> DataFrame:
     fuel_divisor is max_fuel when positive, else 1.0 (fuel percentages then read fuel * 100).
     Every file has at least one line, so grouping its lines yields one row per file.
     """
-    valued = (F.col("section") == MAX_FUEL) & F.col("reason").isNull() & (F.size("toks") >= 2)
+    valued = (F.col("section") == MAX_FUEL) & F.col("reason").isNull() & (F.col("n") >= 2)
     per_race = classified.groupBy("race_id").agg(
-        F.max_by(F.when(valued, parse_decimal(token("toks", 1))), F.when(valued, F.col("line_no"))).alias("max_fuel"))
+        F.max_by(F.when(valued, F.col("d1")), F.when(valued, F.col("line_no"))).alias("max_fuel"))
     return per_race.select("race_id", "max_fuel", _fuel_divisor(F.col("max_fuel")).alias("fuel_divisor"))
 
 
@@ -172,31 +187,29 @@ def raw_events(classified: DataFrame) -> DataFrame:
     """
     is_event = (F.col("section") == EVENTS) & F.col("reason").isNull()
     is_tire = (F.col("section") == TIRES) & F.col("reason").isNull()
-    valued_fuel = (F.col("section") == MAX_FUEL) & F.col("reason").isNull() & (F.size("toks") >= 2)
-    compound_key = F.when(is_tire, parse_integer(token("toks", 0))).when(is_event, parse_integer(token("toks", 6)))
+    valued_fuel = (F.col("section") == MAX_FUEL) & F.col("reason").isNull() & (F.col("n") >= 2)
+    compound_key = F.when(is_tire, F.col("i0")).when(is_event, F.col("i6"))
     df = classified.filter(is_event | is_tire | valued_fuel).withColumn("compound_key", compound_key)
     per_compound = Window.partitionBy("race_id", "compound_key")
     per_race = Window.partitionBy("race_id")
     df = df.select(
         "*",
-        F.max_by(F.when(is_tire, parse_decimal(token("toks", 2))), F.when(is_tire, F.col("line_no")))
-        .over(per_compound).alias("max_wear"),
-        F.max_by(F.when(valued_fuel, parse_decimal(token("toks", 1))), F.when(valued_fuel, F.col("line_no")))
-        .over(per_race).alias("max_fuel"),
+        F.max_by(F.when(is_tire, F.col("d2")), F.when(is_tire, F.col("line_no"))).over(per_compound).alias("max_wear"),
+        F.max_by(F.when(valued_fuel, F.col("d1")), F.when(valued_fuel, F.col("line_no"))).over(per_race).alias("max_fuel"),
     ).filter(is_event)
     in_file = Window.partitionBy("race_id").orderBy("line_no")
     return df.select(
         "race_id",
         (F.row_number().over(in_file) - 1).cast("long").alias("seq"),
         "line_no",
-        parse_integer(token("toks", 0)).alias("time"),
+        F.col("i0").alias("time"),
         token("toks", 1).alias("type"),
-        parse_integer(token("toks", 2)).alias("driver_id"),
-        parse_integer(token("toks", 3)).alias("laps"),
-        parse_decimal(token("toks", 4)).alias("fuel"),
-        parse_decimal(token("toks", 5)).alias("tire_wear"),
+        F.col("i2").alias("driver_id"),
+        F.col("i3").alias("laps"),
+        F.col("d4").alias("fuel"),
+        F.col("d5").alias("tire_wear"),
         F.col("compound_key").alias("tire_compound"),
-        parse_integer(token("toks", 7)).alias("hit_points"),
+        F.col("i7").alias("hit_points"),
         "max_wear",
         _fuel_divisor(F.col("max_fuel")).alias("fuel_divisor"),
     )
