@@ -14,6 +14,7 @@ from pitwall.session import shared, work_dir
 from pitwall.operators import laps, pits, results, telemetry
 from pitwall.plans import careers, export, quality, standings, tires, tracks
 from pitwall.sources import ledger, race_json, race_log, tables
+from pitwall.streaming import pipelines
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,3 +438,33 @@ def log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Export current log files to lap details, roster, compounds and rejects; rows per file."""
     out_dir = out_dir or work_dir(spark, "log-export")
     return export.export_race_log(tables.race_log(spark, data_dir), tables.deliveries(spark, data_dir), out_dir)
+
+
+# --- streaming and incremental -------------------------------------------------------------
+
+def race_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream log files in landing order; lap details of the current versions."""
+    state = work_dir(spark, "race-log-stream")
+    pipelines.race_log_stream(spark, data_dir, state)
+    return pipelines.race_log_stream(spark, data_dir, state)
+
+
+def live_standings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream log files; standings per race of the current versions."""
+    state = work_dir(spark, "live-standings")
+    pipelines.live_standings_stream(spark, data_dir, state)
+    return pipelines.live_standings_stream(spark, data_dir, state)
+
+
+def server_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger; hourly delivery counts per upload server."""
+    state = work_dir(spark, "server-activity")
+    pipelines.server_activity_stream(spark, data_dir, state)
+    return pipelines.server_activity_stream(spark, data_dir, state)
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental export runs (a second run resumes and finds nothing new)."""
+    state, out = work_dir(spark, "ingest-state"), work_dir(spark, "ingest-out")
+    pipelines.incremental_ingest(spark, data_dir, state, out)
+    return pipelines.incremental_ingest(spark, data_dir, state, out)
