@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.session import shared, work_dir
 
 from pitwall.operators import laps, pits, results, telemetry
-from pitwall.plans import careers, export, quality, standings, tires, tracks
+from pitwall.plans import careers, export, models, quality, standings, tires, tracks
 from pitwall.sources import ledger, race_json, race_log, tables
 from pitwall.streaming import pipelines
 
@@ -468,3 +468,29 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     state, out = work_dir(spark, "ingest-state"), work_dir(spark, "ingest-out")
     pipelines.incremental_ingest(spark, data_dir, state, out)
     return pipelines.incremental_ingest(spark, data_dir, state, out)
+
+
+# --- models --------------------------------------------------------------------------------
+
+def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paired-comparison strengths of human accounts."""
+    t = _RaceTables(spark, data_dir)
+    return models.driver_strength(t.roster(), t.results())
+
+
+def driver_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driving-style clusters of human accounts."""
+    t, g = _RaceTables(spark, data_dir), _LogTables(spark, data_dir)
+    features = models.driver_style_features(t.laps(), t.roster(), t.events(), pits.pit_stops(g.events()))
+    return models.driver_clusters(features)
+
+
+def lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lap-time predictions from track, lap, tires, fuel, compound and damage."""
+    return models.lap_time_model(_LogTables(spark, data_dir).details(), _RaceTables(spark, data_dir).events())
+
+
+def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finishing-position predictions from grid, track, vehicle and form."""
+    t = _RaceTables(spark, data_dir)
+    return models.finish_position_model(t.results(), t.roster(), t.events())
