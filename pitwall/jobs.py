@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.session import shared, work_dir
 
 from pitwall.operators import laps, pits, results, telemetry
-from pitwall.plans import careers, export, models, quality, standings, tires, tracks
+from pitwall.plans import careers, export, models, quality, ratings, standings, tires, tracks
 from pitwall.sources import ledger, race_json, race_log, tables
 from pitwall.streaming import pipelines
 
@@ -494,3 +494,9 @@ def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finishing-position predictions from grid, track, vehicle and form."""
     t = _RaceTables(spark, data_dir)
     return models.finish_position_model(t.results(), t.roster(), t.events())
+
+
+def driver_rating_elo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo ratings of human accounts in race start order."""
+    t = _RaceTables(spark, data_dir)
+    return ratings.driver_rating_elo(t.roster(), t.results(), t.events())

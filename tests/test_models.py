@@ -50,3 +50,32 @@ def test_lap_time_model_beats_track_means(spark):
     row = test.agg(F.sqrt(F.avg((F.col("predicted") - F.col("lap_time")) ** 2)).alias("model"),
                    F.sqrt(F.avg((F.col("mean") - F.col("lap_time")) ** 2)).alias("baseline")).collect()[0]
     assert row.model < row.baseline
+
+
+def test_elo_waves_match_sequential_replay(spark):
+    from pitwall.plans import ratings
+
+    # made-up races: start order is r0, r1, r2, r3; r1 and r2 share no account
+    races = [("r0", "2026-01-01T10:00:00Z", ["a", "b", "c"]), ("r1", "2026-01-02T10:00:00Z", ["b", "a"]),
+             ("r2", "2026-01-02T11:00:00Z", ["c", "d"]), ("r3", "2026-01-03T10:00:00Z", ["d", "a", "b"])]
+    roster, results, events = [], [], []
+    for race_id, start, order in races:
+        events.append((race_id, start))
+        for pos, acc in enumerate(order):
+            roster.append((race_id, pos, acc, False))
+            results.append((race_id, pos, pos))
+    got = {r.steam_id: r for r in ratings.driver_rating_elo(
+        spark.createDataFrame(roster, "race_id string, driver_index bigint, steam_id string, ai boolean"),
+        spark.createDataFrame(results, "race_id string, entry_order bigint, driver_index bigint"),
+        spark.createDataFrame(events, "race_id string, utc_start_time string")).collect()}
+    rating = {}
+    for _, _, order in races:
+        before = {acc: rating.get(acc, 1500.0) for acc in order}
+        n = len(order)
+        for i, acc in enumerate(order):
+            delta = sum((1.0 if i < j else 0.0) - 1.0 / (1.0 + 10 ** ((before[o] - before[acc]) / 400.0))
+                        for j, o in enumerate(order) if o != acc)
+            rating[acc] = before[acc] + 32.0 / (n - 1) * delta
+    for acc, value in rating.items():
+        assert abs(got[acc].rating - value) < 1e-9
+    assert got["a"].rated_races == 3
