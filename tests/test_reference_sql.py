@@ -9,6 +9,7 @@ import pytest
 from pitwall import jobs
 from pitwall.operators import reference_sql
 from pitwall.sources import ledger
+from pitwall.sources import reference_sql as log_sql
 
 CASES = {
     "current_exports": ledger.CURRENT_EXPORTS_SQL,
@@ -20,6 +21,11 @@ CASES = {
     "fastest_laps": reference_sql.FASTEST_LAPS_SQL,
     "checkpoint_times": reference_sql.CHECKPOINT_TIMES_SQL,
     "lap_results": reference_sql.LAP_RESULTS_SQL,
+    "log_lines": log_sql.LOG_LINES_SQL,
+    "log_sections": log_sql.LOG_SECTIONS_SQL,
+    "log_rejects": log_sql.LOG_REJECTS_SQL,
+    "log_compounds": log_sql.LOG_COMPOUNDS_SQL,
+    "log_max_fuel": log_sql.LOG_MAX_FUEL_SQL,
 }
 
 
