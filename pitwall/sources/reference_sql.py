@@ -99,3 +99,59 @@ LOG_MAX_FUEL_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + """
 SELECT r.race_id, v.v AS max_fuel, CASE WHEN v.v > 0 THEN v.v ELSE 1.0 END AS fuel_divisor
 FROM races r LEFT JOIN valued v ON v.race_id = r.race_id AND v.rn = 1
 """
+
+_TELEMETRY = """
+, compounds AS (
+  SELECT race_id, compound, max_wear FROM (
+    SELECT race_id, CAST(t[1] AS BIGINT) AS compound, CAST(t[3] AS DOUBLE) AS max_wear,
+           row_number() OVER (PARTITION BY race_id, CAST(t[1] AS BIGINT) ORDER BY line_no DESC) AS rn
+    FROM classified WHERE section = 'tires' AND reason IS NULL) WHERE rn = 1
+), fuel AS (
+  SELECT race_id, CASE WHEN v > 0 THEN v ELSE 1.0 END AS fuel_divisor FROM (
+    SELECT race_id, CAST(t[2] AS DOUBLE) AS v, row_number() OVER (PARTITION BY race_id ORDER BY line_no DESC) AS rn
+    FROM classified WHERE section = 'max_fuel' AND reason IS NULL AND len(t) >= 2) WHERE rn = 1
+), ev AS (
+  SELECT race_id, line_no, CAST(t[1] AS BIGINT) AS time, t[2] AS type, CAST(t[3] AS BIGINT) AS driver_id,
+         CAST(t[4] AS BIGINT) AS laps, CAST(t[5] AS DOUBLE) AS fuel, CAST(t[6] AS DOUBLE) AS tire_wear,
+         CAST(t[7] AS BIGINT) AS tire_compound, CAST(t[8] AS BIGINT) AS hit_points,
+         row_number() OVER (PARTITION BY race_id ORDER BY line_no) - 1 AS seq
+  FROM classified WHERE section = 'events' AND reason IS NULL
+), telemetry AS (
+  SELECT e.race_id, CAST(e.seq AS BIGINT) AS seq, e.line_no, e.time, e.type, e.driver_id, e.laps, e.fuel,
+         e.tire_wear, e.tire_compound, e.hit_points, c.max_wear,
+         100 - e.tire_wear / CASE WHEN c.max_wear <> 0 THEN c.max_wear END * 100 AS tire_percentage,
+         e.fuel / coalesce(f.fuel_divisor, 1.0) * 100 AS fuel_percentage,
+         e.hit_points / 100.0 AS health,
+         CAST(row_number() OVER (PARTITION BY e.race_id ORDER BY e.time, e.seq) AS BIGINT) AS event_order
+  FROM ev e LEFT JOIN compounds c ON c.race_id = e.race_id AND c.compound = e.tire_compound
+            LEFT JOIN fuel f ON f.race_id = e.race_id
+)
+"""
+
+TELEMETRY_EVENTS_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + _TELEMETRY + "SELECT * FROM telemetry"
+
+START_GRID_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + _TELEMETRY + """
+SELECT race_id, driver_id, max(seq) + 1 AS start_position FROM telemetry WHERE type = 'Start'
+GROUP BY race_id, driver_id
+"""
+
+BEST_LAP_TIME_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + _TELEMETRY + """
+, gaps AS (
+  SELECT race_id, time - lag(time) OVER (PARTITION BY race_id, driver_id ORDER BY time, seq) AS gap
+  FROM telemetry WHERE type = 'Lap'
+), best AS (SELECT race_id, min(gap) AS best FROM gaps GROUP BY race_id)
+SELECT r.race_id, CAST(coalesce(b.best, 200000) AS BIGINT) AS best_lap_ticks,
+       coalesce(b.best, 200000) / 1e4 AS best_lap_time
+FROM (SELECT DISTINCT race_id FROM lines) r LEFT JOIN best b ON b.race_id = r.race_id
+"""
+
+DAMAGE_EVENTS_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + _TELEMETRY + """
+, prev AS (
+  SELECT race_id, driver_id, seq, time, laps, hit_points AS hp_after,
+         lag(hit_points) OVER (PARTITION BY race_id, driver_id ORDER BY time, seq) AS hp_before
+  FROM telemetry
+)
+SELECT race_id, driver_id, seq, time, laps, hp_before, hp_after, hp_before - hp_after AS damage,
+       hp_after / 100.0 AS health_after
+FROM prev WHERE hp_after < hp_before
+"""

@@ -26,6 +26,10 @@ CASES = {
     "log_rejects": log_sql.LOG_REJECTS_SQL,
     "log_compounds": log_sql.LOG_COMPOUNDS_SQL,
     "log_max_fuel": log_sql.LOG_MAX_FUEL_SQL,
+    "telemetry_events": log_sql.TELEMETRY_EVENTS_SQL,
+    "start_grid": log_sql.START_GRID_SQL,
+    "best_lap_time": log_sql.BEST_LAP_TIME_SQL,
+    "damage_events": log_sql.DAMAGE_EVENTS_SQL,
 }
 
 
