@@ -8,6 +8,7 @@ import pytest
 
 from pitwall import jobs
 from pitwall.operators import reference_sql
+from pitwall.plans import reference_sql as plan_sql
 from pitwall.sources import ledger
 from pitwall.sources import reference_sql as log_sql
 
@@ -30,6 +31,18 @@ CASES = {
     "start_grid": log_sql.START_GRID_SQL,
     "best_lap_time": log_sql.BEST_LAP_TIME_SQL,
     "damage_events": log_sql.DAMAGE_EVENTS_SQL,
+    "collision_draft_stats": plan_sql.COLLISION_DRAFT_STATS_SQL,
+    "laps_led": plan_sql.LAPS_LED_SQL,
+    "position_changes": plan_sql.POSITION_CHANGES_SQL,
+    "gap_to_leader": plan_sql.GAP_TO_LEADER_SQL,
+    "grid_vs_finish": plan_sql.GRID_VS_FINISH_SQL,
+    "race_winners": plan_sql.RACE_WINNERS_SQL,
+    "retirements": plan_sql.RETIREMENTS_SQL,
+    "driver_career": plan_sql.DRIVER_CAREER_SQL,
+    "clan_standings": plan_sql.CLAN_STANDINGS_SQL,
+    "country_stats": plan_sql.COUNTRY_STATS_SQL,
+    "race_calendar": plan_sql.RACE_CALENDAR_SQL,
+    "track_catalog": plan_sql.TRACK_CATALOG_SQL,
 }
 
 
