@@ -35,7 +35,7 @@ def lap_ends(docs: DataFrame) -> DataFrame:
         (F.col("lap") - 1).alias("lap"),
         "elapsed",
         F.col("lap_c_flag").alias("c_flag"),
-        F.get("entries", (F.col("lap") - 2).cast("int"))["cFlags"].alias("own_c_flag"),
+        F.col("prev_c_flag").alias("own_c_flag"),
         "start_position",
     )
 
@@ -88,7 +88,7 @@ def sector_splits(docs: DataFrame) -> DataFrame:
     sector, sector_ticks, n_sectors (sectors per lap in this race).
     """
     laps = lap_entries(docs)
-    next_line = F.get(F.get("entries", F.col("lap").cast("int"))["times"], F.lit(0))
+    next_line = F.col("next_line")
     cps = F.array_sort(F.array_distinct(F.filter("sectors", lambda c: c > 0)))
     laps = laps.select(
         "race_id", "driver_index", "lap",

@@ -97,9 +97,11 @@ def fastest_laps(docs: DataFrame) -> DataFrame:
 def lap_entries(docs: DataFrame) -> DataFrame:
     """One row per driver and checkpointTimes entry (a lap), before the crossings are unnested.
 
-    Columns: race_id, driver_index, lap (from 1), lap_c_flag, times (ticks), entries (the
-    driver's whole checkpointTimes array), sectors (sectorToCheckpoint, never null),
-    start_position (the roster's, null when the index has no player).
+    Columns: race_id, driver_index, lap (from 1), lap_c_flag, times (ticks), prev_c_flag (the
+    previous entry's cFlags), next_line (the next entry's cp 0 tick), sectors
+    (sectorToCheckpoint, never null), start_position (the roster's, null when the index has
+    no player). The neighbouring entries are read here, once per lap, so the crossing rows
+    carry only scalars.
     """
     per_driver = docs.select(
         "race_id",
@@ -115,21 +117,23 @@ def lap_entries(docs: DataFrame) -> DataFrame:
         F.posexplode(F.col("ps")["checkpointTimes"]).alias("lap0", "entry"),
     )
     return per_lap.select(
-        "race_id", "driver_index", "sectors", "start_position", "entries",
+        "race_id", "driver_index", "sectors", "start_position",
         (F.col("lap0") + 1).cast("long").alias("lap"),
         F.col("entry")["cFlags"].alias("lap_c_flag"),
         F.col("entry")["times"].alias("times"),
+        F.get("entries", F.col("lap0") - 1)["cFlags"].alias("prev_c_flag"),
+        F.get(F.get("entries", F.col("lap0") + 1)["times"], F.lit(0)).alias("next_line"),
     )
 
 
 def crossings(docs: DataFrame) -> DataFrame:
     """One row per checkpoint crossing: race_id, driver_index, lap, lap_c_flag, cp, tick, ...
 
-    ``tick`` is the raw session clock. Also carries sectors, entries and start_position.
+    ``tick`` is the raw session clock. Also carries sectors, prev_c_flag and start_position.
     """
     entries = lap_entries(docs)
     return entries.select(
-        "race_id", "driver_index", "lap", "lap_c_flag", "sectors", "entries", "start_position",
+        "race_id", "driver_index", "lap", "lap_c_flag", "sectors", "prev_c_flag", "start_position",
         F.posexplode("times").alias("cp", "tick"),
     ).withColumn("cp", F.col("cp").cast("long"))
 
