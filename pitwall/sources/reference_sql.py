@@ -155,3 +155,88 @@ SELECT race_id, driver_id, seq, time, laps, hp_before, hp_after, hp_before - hp_
        hp_after / 100.0 AS health_after
 FROM prev WHERE hp_after < hp_before
 """
+
+_LAPS = """
+, kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY race_id, driver_id, laps ORDER BY time DESC, seq DESC) AS rn
+    FROM telemetry WHERE type NOT IN ('PitIn', 'PitOut')) WHERE rn = 1
+), windows AS (
+  SELECT o.race_id, o.driver_id, o.laps + 1 AS lap, o.time AS time_start, c.time AS time_end,
+         o.tire_compound, o.tire_wear AS tire_wear_start, c.tire_wear AS tire_wear_end,
+         o.tire_percentage AS tire_perc_start, c.tire_percentage AS tire_perc_end,
+         o.fuel AS fuel_start, c.fuel AS fuel_end, o.fuel_percentage AS fuel_perc_start,
+         c.fuel_percentage AS fuel_perc_end, o.hit_points AS hit_points_start, c.hit_points AS hit_points_end
+  FROM kept o LEFT JOIN kept c ON c.race_id = o.race_id AND c.driver_id = o.driver_id AND c.laps = o.laps + 1
+                              AND (c.time > o.time OR (c.time = o.time AND c.seq > o.seq))
+), assigned AS (
+  SELECT p.*, w.time_start AS w_start, w.time_end AS w_end,
+         CASE WHEN w.time_end IS NOT NULL THEN (w.time_end - p.time) < (p.time - w.time_start) END AS before_line
+  FROM telemetry p LEFT JOIN windows w ON w.race_id = p.race_id AND w.driver_id = p.driver_id AND w.lap = p.laps + 1
+  WHERE p.type IN ('PitIn', 'PitOut')
+), charged AS (
+  SELECT *, CASE WHEN before_line IS NULL THEN NULL
+                 ELSE laps + CASE WHEN before_line THEN 1 ELSE 0 END + CASE WHEN type = 'PitOut' THEN 1 ELSE 0 END
+            END AS raw_target
+  FROM assigned
+), pit_status AS (
+  SELECT race_id, seq, driver_id, type, time, laps, before_line,
+         CASE WHEN raw_target <> 0 THEN raw_target END AS target_lap,
+         CASE WHEN before_line IS NULL THEN 'open_lap' WHEN raw_target = 0 THEN 'lap_zero' ELSE 'ok' END AS status,
+         tire_compound, tire_wear, tire_percentage, fuel, fuel_percentage, hit_points
+  FROM charged
+), pin AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY race_id, driver_id, target_lap ORDER BY time DESC, seq DESC) AS rn
+                 FROM pit_status WHERE status = 'ok' AND type = 'PitIn') WHERE rn = 1
+), pout AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY race_id, driver_id, target_lap ORDER BY time DESC, seq DESC) AS rn
+                 FROM pit_status WHERE status = 'ok' AND type = 'PitOut') WHERE rn = 1
+), grid AS (
+  SELECT race_id, driver_id, max(seq) + 1 AS grid FROM telemetry WHERE type = 'Start' GROUP BY race_id, driver_id
+), overridden AS (
+  SELECT w.race_id, w.driver_id, w.lap, w.time_start, w.time_end, w.tire_compound AS tire_compound_start,
+         CASE WHEN po.seq IS NOT NULL THEN po.tire_compound ELSE w.tire_compound END AS tire_compound_fitted,
+         CASE WHEN po.seq IS NOT NULL THEN po.tire_wear ELSE w.tire_wear_start END AS tire_wear_start,
+         CASE WHEN pi.seq IS NOT NULL THEN pi.tire_wear ELSE w.tire_wear_end END AS tire_wear_end,
+         CASE WHEN po.seq IS NOT NULL THEN po.tire_percentage ELSE w.tire_perc_start END AS tire_perc_start,
+         CASE WHEN pi.seq IS NOT NULL THEN pi.tire_percentage ELSE w.tire_perc_end END AS tire_perc_end,
+         CASE WHEN po.seq IS NOT NULL THEN po.fuel ELSE w.fuel_start END AS fuel_used_start,
+         CASE WHEN pi.seq IS NOT NULL THEN pi.fuel ELSE w.fuel_end END AS fuel_used_end,
+         CASE WHEN po.seq IS NOT NULL THEN po.fuel_percentage ELSE w.fuel_perc_start END AS fuel_perc_start,
+         CASE WHEN pi.seq IS NOT NULL THEN pi.fuel_percentage ELSE w.fuel_perc_end END AS fuel_perc_end,
+         CASE WHEN po.seq IS NOT NULL THEN po.hit_points ELSE w.hit_points_start END AS hit_points_start,
+         CASE WHEN pi.seq IS NOT NULL THEN pi.hit_points ELSE w.hit_points_end END AS hit_points_end,
+         pi.seq IS NOT NULL AS is_inlap, po.seq IS NOT NULL AS is_outlap, g.grid
+  FROM windows w
+  LEFT JOIN pin pi ON pi.race_id = w.race_id AND pi.driver_id = w.driver_id AND pi.target_lap = w.lap
+  LEFT JOIN pout po ON po.race_id = w.race_id AND po.driver_id = w.driver_id AND po.target_lap = w.lap
+  LEFT JOIN grid g ON g.race_id = w.race_id AND g.driver_id = w.driver_id
+  WHERE w.time_end IS NOT NULL
+), ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY race_id, lap ORDER BY time_end) AS BIGINT) AS position_end FROM overridden
+)
+"""
+
+LAP_WINDOWS_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + _TELEMETRY + _LAPS + """
+SELECT race_id, driver_id, lap, time_start, time_end, tire_compound, tire_wear_start, tire_wear_end,
+       tire_perc_start, tire_perc_end, fuel_start, fuel_end, fuel_perc_start, fuel_perc_end, hit_points_start,
+       hit_points_end
+FROM windows
+"""
+
+PIT_LAP_ASSIGNMENT_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + _TELEMETRY + _LAPS + """
+SELECT race_id, seq, driver_id, type, time, laps, before_line, target_lap, status FROM pit_status
+"""
+
+LAP_DETAILS_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + _TELEMETRY + _LAPS + """
+SELECT race_id, driver_id, lap, time_start, time_end, tire_compound_start, tire_compound_fitted,
+       tire_wear_start, tire_wear_end, tire_perc_start, tire_perc_end, fuel_used_start, fuel_used_end,
+       fuel_perc_start, fuel_perc_end, hit_points_start, hit_points_end, is_inlap, is_outlap,
+       (tire_perc_start + tire_perc_end) / 2 AS tire_perc_avg, (fuel_perc_start + fuel_perc_end) / 2 AS fuel_perc_avg,
+       (hit_points_start + hit_points_end) / 2.0 AS hit_points_avg, fuel_used_start - fuel_used_end AS fuel_used,
+       tire_wear_end - tire_wear_start AS tire_used, (time_end - time_start) / 1e4 AS lap_time,
+       CASE WHEN lap = 1 THEN grid
+            ELSE lag(position_end) OVER (PARTITION BY race_id, driver_id ORDER BY lap) END AS position_start,
+       position_end
+FROM ranked
+"""

@@ -31,6 +31,9 @@ CASES = {
     "start_grid": log_sql.START_GRID_SQL,
     "best_lap_time": log_sql.BEST_LAP_TIME_SQL,
     "damage_events": log_sql.DAMAGE_EVENTS_SQL,
+    "lap_windows": log_sql.LAP_WINDOWS_SQL,
+    "pit_lap_assignment": log_sql.PIT_LAP_ASSIGNMENT_SQL,
+    "lap_details": log_sql.LAP_DETAILS_SQL,
     "collision_draft_stats": plan_sql.COLLISION_DRAFT_STATS_SQL,
     "laps_led": plan_sql.LAPS_LED_SQL,
     "position_changes": plan_sql.POSITION_CHANGES_SQL,
