@@ -130,3 +130,81 @@ SELECT l.track_guid, l.track_name, l.track_maker_id, l.track_type,
        (SELECT max(start) FROM s WHERE s.track_guid = l.track_guid) AS last_seen
 FROM latest l WHERE rn = 1
 """
+
+HEAD_TO_HEAD_SQL = _with(rr=RACE_RESULTS_SQL, ro=DRIVER_ROSTER_SQL) + f"""
+, best AS (
+  SELECT ro.race_id, ro.steam_id, min(rr.entry_order) AS o
+  FROM ro JOIN rr ON rr.race_id = ro.race_id AND rr.driver_index = ro.driver_index
+  WHERE {_HUMAN} GROUP BY ro.race_id, ro.steam_id
+)
+SELECT a.steam_id AS account_a, b.steam_id AS account_b, count(*) AS meetings,
+       count(*) FILTER (WHERE a.o < b.o) AS a_ahead, count(*) FILTER (WHERE b.o < a.o) AS b_ahead
+FROM best a JOIN best b ON a.race_id = b.race_id AND a.steam_id < b.steam_id
+GROUP BY 1, 2
+"""
+
+TRACK_RECORDS_SQL = _with(lr=LAP_RESULTS_SQL, ro=DRIVER_ROSTER_SQL, ev=EVENT_SUMMARY_SQL) + """
+, laps AS (
+  SELECT lr.*, ev.track_guid, TRY_CAST(ev.utc_start_time AS TIMESTAMPTZ) AS start
+  FROM lr JOIN ev ON ev.race_id = lr.race_id WHERE ev.track_guid IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY track_guid ORDER BY lap_time, start NULLS LAST, race_id, driver_index, lap)
+              AS rn, count(*) OVER (PARTITION BY track_guid) AS laps_timed
+  FROM laps
+)
+SELECT r.track_guid, r.lap_time AS record_time, r.race_id, r.driver_index, r.lap, ro.steam_id, r.laps_timed
+FROM ranked r LEFT JOIN ro ON ro.race_id = r.race_id AND ro.driver_index = r.driver_index WHERE r.rn = 1
+"""
+
+TRACK_LEADERBOARD_SQL = _with(lr=LAP_RESULTS_SQL, ro=DRIVER_ROSTER_SQL, ev=EVENT_SUMMARY_SQL) + f"""
+, best AS (
+  SELECT ev.track_guid, ro.steam_id, min(lr.lap_time) AS best
+  FROM lr JOIN ro ON ro.race_id = lr.race_id AND ro.driver_index = lr.driver_index
+  JOIN ev ON ev.race_id = lr.race_id
+  WHERE {_HUMAN.replace('steam_id', 'ro.steam_id').replace('ai IS', 'ro.ai IS')} AND ev.track_guid IS NOT NULL
+  GROUP BY 1, 2
+), ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY track_guid ORDER BY best) AS BIGINT) AS rank FROM best)
+SELECT track_guid, rank, steam_id, best FROM ranked WHERE rank <= 10
+"""
+
+DRIVER_FORM_ROLLING_SQL = _with(rr=RACE_RESULTS_SQL, ro=DRIVER_ROSTER_SQL, ev=EVENT_SUMMARY_SQL) + f"""
+, best AS (
+  SELECT ro.race_id, ro.steam_id, min(rr.entry_order) + 1 AS finish_position
+  FROM ro JOIN rr ON rr.race_id = ro.race_id AND rr.driver_index = ro.driver_index
+  WHERE {_HUMAN.replace('steam_id', 'ro.steam_id').replace('ai IS', 'ro.ai IS')} GROUP BY 1, 2
+), dated AS (
+  SELECT b.*, TRY_CAST(ev.utc_start_time AS TIMESTAMPTZ) AS start FROM best b JOIN ev ON ev.race_id = b.race_id
+)
+SELECT steam_id, race_id, row_number() OVER w AS race_seq, finish_position,
+       avg(finish_position) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS rolling_avg
+FROM dated WHERE start IS NOT NULL
+WINDOW w AS (PARTITION BY steam_id ORDER BY start, race_id)
+"""
+
+LAP_OUTLIERS_SQL = _with(lr=LAP_RESULTS_SQL, ev=EVENT_SUMMARY_SQL) + """
+, laps AS (SELECT lr.*, ev.track_guid FROM lr JOIN ev ON ev.race_id = lr.race_id WHERE ev.track_guid IS NOT NULL)
+, med AS (SELECT track_guid, median(lap_time) AS track_median FROM laps GROUP BY track_guid)
+SELECT race_id, driver_index, lap, l.track_guid, lap_time, track_median, lap_time / track_median AS ratio
+FROM laps l JOIN med m ON m.track_guid = l.track_guid WHERE lap_time < 0.6 * track_median
+"""
+
+AI_VS_HUMAN_SQL = _with(lr=LAP_RESULTS_SQL, ro=DRIVER_ROSTER_SQL, rr=RACE_RESULTS_SQL, ev=EVENT_SUMMARY_SQL) + """
+, kind AS (SELECT race_id, driver_index, coalesce(ai, false) OR coalesce(steam_id = '0', false) AS is_ai FROM ro)
+, tracks AS (SELECT race_id, track_guid FROM ev WHERE track_guid IS NOT NULL)
+, best AS (
+  SELECT t.track_guid, min(lr.lap_time) FILTER (WHERE NOT k.is_ai) AS human_best,
+         min(lr.lap_time) FILTER (WHERE k.is_ai) AS ai_best
+  FROM lr JOIN kind k ON k.race_id = lr.race_id AND k.driver_index = lr.driver_index
+  JOIN tracks t ON t.race_id = lr.race_id GROUP BY 1
+), wins AS (
+  SELECT t.track_guid, count(DISTINCT rr.race_id) AS races,
+         count(DISTINCT rr.race_id) FILTER (WHERE coalesce(k.is_ai, false)) AS ai_wins
+  FROM rr JOIN tracks t ON t.race_id = rr.race_id
+  LEFT JOIN kind k ON k.race_id = rr.race_id AND k.driver_index = rr.driver_index
+  WHERE rr.entry_order = 0 GROUP BY 1
+)
+SELECT a.track_guid, b.human_best, b.ai_best, coalesce(w.races, 0) AS races, coalesce(w.ai_wins, 0) AS ai_wins,
+       coalesce(w.ai_wins, 0) / CASE WHEN coalesce(w.races, 0) > 0 THEN w.races END AS ai_win_share
+FROM (SELECT DISTINCT track_guid FROM tracks) a LEFT JOIN best b ON b.track_guid = a.track_guid
+LEFT JOIN wins w ON w.track_guid = a.track_guid
+"""

@@ -240,3 +240,50 @@ SELECT race_id, driver_id, lap, time_start, time_end, tire_compound_start, tire_
        position_end
 FROM ranked
 """
+
+PIT_STOPS_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + _TELEMETRY + """
+, pits AS (
+  SELECT *, lead(type) OVER w AS n_type, lead(seq) OVER w AS n_seq, lead(time) OVER w AS n_time,
+         lead(fuel) OVER w AS n_fuel, lead(tire_compound) OVER w AS n_compound, lead(tire_wear) OVER w AS n_wear,
+         lead(hit_points) OVER w AS n_hp
+  FROM telemetry WHERE type IN ('PitIn', 'PitOut')
+  WINDOW w AS (PARTITION BY race_id, driver_id ORDER BY time, seq)
+)
+SELECT race_id, driver_id, seq AS pit_in_seq, time AS time_in,
+       CASE WHEN n_type = 'PitOut' THEN n_seq END AS pit_out_seq,
+       CASE WHEN n_type = 'PitOut' THEN n_time END AS time_out,
+       CASE WHEN n_type = 'PitOut' THEN (n_time - time) / 1e4 END AS stop_time,
+       CASE WHEN n_type = 'PitOut' THEN n_fuel - fuel END AS fuel_added,
+       tire_compound AS compound_in, CASE WHEN n_type = 'PitOut' THEN n_compound END AS compound_out,
+       tire_wear AS wear_in, CASE WHEN n_type = 'PitOut' THEN n_wear END AS wear_out,
+       hit_points AS hp_in, CASE WHEN n_type = 'PitOut' THEN n_hp END AS hp_out
+FROM pits WHERE type = 'PitIn'
+"""
+
+_DETAILS = _LAPS + """
+, details AS (
+  SELECT *, (time_end - time_start) / 1e4 AS lap_time, tire_wear_end - tire_wear_start AS tire_used,
+         fuel_used_start - fuel_used_end AS fuel_used
+  FROM ranked
+)
+"""
+
+STINT_SUMMARY_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + _TELEMETRY + _DETAILS + """
+, firsts AS (
+  SELECT *, min(lap) OVER (PARTITION BY race_id, driver_id) AS first_lap FROM details
+), stints AS (
+  SELECT *, sum(CASE WHEN is_outlap OR lap = first_lap THEN 1 ELSE 0 END)
+              OVER (PARTITION BY race_id, driver_id ORDER BY lap ROWS UNBOUNDED PRECEDING) AS stint
+  FROM firsts
+)
+SELECT race_id, driver_id, CAST(stint AS BIGINT) AS stint, min(lap) AS first_lap, max(lap) AS last_lap,
+       count(*) AS laps, arg_min(tire_compound_fitted, lap) AS compound, avg(lap_time) AS mean_lap_time,
+       sum(tire_used) AS tire_used, sum(fuel_used) AS fuel_used
+FROM stints GROUP BY race_id, driver_id, stint
+"""
+
+LAP_CONSISTENCY_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + _TELEMETRY + _DETAILS + """
+SELECT race_id, driver_id, count(*) AS laps, avg(lap_time) AS mean_lap_time, stddev_samp(lap_time) AS stddev_lap_time,
+       stddev_samp(lap_time) / avg(lap_time) AS cv, min(lap_time) AS best_lap_time
+FROM details WHERE lap > 1 AND NOT is_inlap AND NOT is_outlap GROUP BY race_id, driver_id
+"""

@@ -34,6 +34,15 @@ CASES = {
     "lap_windows": log_sql.LAP_WINDOWS_SQL,
     "pit_lap_assignment": log_sql.PIT_LAP_ASSIGNMENT_SQL,
     "lap_details": log_sql.LAP_DETAILS_SQL,
+    "pit_stops": log_sql.PIT_STOPS_SQL,
+    "stint_summary": log_sql.STINT_SUMMARY_SQL,
+    "lap_consistency": log_sql.LAP_CONSISTENCY_SQL,
+    "head_to_head": plan_sql.HEAD_TO_HEAD_SQL,
+    "track_records": plan_sql.TRACK_RECORDS_SQL,
+    "track_leaderboard": plan_sql.TRACK_LEADERBOARD_SQL,
+    "driver_form_rolling": plan_sql.DRIVER_FORM_ROLLING_SQL,
+    "lap_outliers": plan_sql.LAP_OUTLIERS_SQL,
+    "ai_vs_human": plan_sql.AI_VS_HUMAN_SQL,
     "collision_draft_stats": plan_sql.COLLISION_DRAFT_STATS_SQL,
     "laps_led": plan_sql.LAPS_LED_SQL,
     "position_changes": plan_sql.POSITION_CHANGES_SQL,
@@ -50,15 +59,25 @@ CASES = {
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -74,4 +93,5 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     want = _rows(expected.fetchall())
     got = _rows(getattr(jobs, name)(spark, data_dir).select(*columns).collect())
     assert len(got) == len(want)
-    assert got == want
+    for g, w in zip(got, want):
+        assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
