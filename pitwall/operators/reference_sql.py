@@ -142,3 +142,49 @@ SELECT race_id, driver_index, lap, (el - prev) / 1e4 AS lap_time, c_flag, own_c_
        position_end
 FROM ranked
 """
+
+_SECTOR_SPLITS = f"""
+, drivers AS (
+  SELECT race_id, j, d AS driver_index FROM docs, range({_len('$.raceStats.playerStats')}) t(d)
+), entries AS (
+  SELECT race_id, driver_index, e + 1 AS lap,
+         json_extract(j, '$.raceStats.playerStats[' || driver_index || '].checkpointTimes[' || e || '].times')
+           AS times,
+         {_int("$.raceStats.playerStats[' || driver_index || '].checkpointTimes[' || (e + 1) || '].times[0]")}
+           AS next_line,
+         list_sort(list_distinct(list_filter(coalesce(TRY_CAST(json_extract(j, '$.raceStats.checkpoints.sectorToCheckpoint')
+           AS BIGINT[]), []), lambda x: x > 0))) AS cps
+  FROM drivers, range({_len("$.raceStats.playerStats[' || driver_index || '].checkpointTimes")}) t(e)
+), bounds AS (
+  SELECT race_id, driver_index, lap,
+         list_concat([TRY_CAST(json_extract(times, '$[0]') AS BIGINT)],
+                     list_transform(cps, lambda c: TRY_CAST(json_extract(times, '$[' || c || ']') AS BIGINT)),
+                     [next_line]) AS b
+  FROM entries WHERE next_line IS NOT NULL
+), splits AS (
+  SELECT race_id, driver_index, lap, CAST(i - 1 AS BIGINT) AS sector, b[i + 1] - b[i] AS ticks, len(b) - 1 AS n_sectors
+  FROM bounds, range(1, len(b)) r(i)
+)
+"""
+
+SECTOR_TIMES_SQL = CURRENT_DOCUMENTS_SQL + _SECTOR_SPLITS + """
+SELECT race_id, driver_index, lap, sector, ticks / 1e4 AS sector_time FROM splits WHERE ticks IS NOT NULL
+"""
+
+THEORETICAL_BEST_LAP_SQL = CURRENT_DOCUMENTS_SQL + _SECTOR_SPLITS + """
+, s AS (SELECT * FROM splits WHERE ticks IS NOT NULL)
+, per_lap AS (
+  SELECT race_id, driver_index, lap, count(*) AS n, sum(ticks) AS lap_ticks, any_value(n_sectors) AS n_sectors
+  FROM s GROUP BY 1, 2, 3
+), best AS (
+  SELECT race_id, driver_index, min(lap_ticks) FILTER (WHERE n = n_sectors) AS best_ticks,
+         any_value(n_sectors) AS n_sectors FROM per_lap GROUP BY 1, 2
+), sectors AS (
+  SELECT race_id, driver_index, count(*) AS timed, sum(m) AS theo FROM (
+    SELECT race_id, driver_index, sector, min(ticks) AS m FROM s GROUP BY 1, 2, 3) GROUP BY 1, 2
+)
+SELECT b.race_id, b.driver_index, b.best_ticks / 1e4 AS best_lap,
+       CASE WHEN b.best_ticks IS NOT NULL AND x.timed = b.n_sectors THEN x.theo END / 1e4 AS theoretical_best,
+       (b.best_ticks - CASE WHEN b.best_ticks IS NOT NULL AND x.timed = b.n_sectors THEN x.theo END) / 1e4 AS gain
+FROM best b LEFT JOIN sectors x ON x.race_id = b.race_id AND x.driver_index = b.driver_index
+"""

@@ -287,3 +287,31 @@ SELECT race_id, driver_id, count(*) AS laps, avg(lap_time) AS mean_lap_time, std
        stddev_samp(lap_time) / avg(lap_time) AS cv, min(lap_time) AS best_lap_time
 FROM details WHERE lap > 1 AND NOT is_inlap AND NOT is_outlap GROUP BY race_id, driver_id
 """
+
+LOG_DRIVERS_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + r"""
+, p AS (
+  SELECT race_id, line_no, t, text,
+         regexp_extract(text, '^\S+\s+\S+\s+\S+\s+\S+\s+(.*)$', 1) AS after4,
+         regexp_replace(regexp_replace(regexp_extract(text, '^\S+\s+\S+\s+\S+\s+(.*)$', 1), '^\[[^\]]*\]', ''),
+                        '^\s+|\s+$', '', 'g') AS full_text
+  FROM classified WHERE section = 'players' AND reason IS NULL
+)
+SELECT race_id, line_no, CAST(t[1] AS BIGINT) AS driver_id, t[2] AS steam_id,
+       CASE WHEN starts_with(t[4], '[') THEN t[4] ELSE '' END AS team,
+       CASE WHEN starts_with(t[4], '[') THEN nullif(after4, '') ELSE t[4] END AS name,
+       nullif(full_text, '') AS full_name
+FROM p
+"""
+
+VALIDATE_RACE_LOG_SQL = CURRENT_LOG_LINES_SQL + _CLASSIFIED + """
+SELECT race_id,
+       bool_or((events_at IS NULL OR line_no < events_at) AND starts_with(text, 'PlayerCount')) AS has_players,
+       bool_or((events_at IS NULL OR line_no < events_at) AND starts_with(text, 'TireCompoundCount')) AS has_tires,
+       bool_or(events_at IS NOT NULL) AS has_events,
+       count(*) FILTER (WHERE section = 'players' AND reason IS NULL) AS player_lines,
+       count(*) FILTER (WHERE section = 'tires' AND reason IS NULL) AS compound_lines,
+       count(*) FILTER (WHERE section = 'events' AND reason IS NULL) AS event_lines,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_lines
+FROM classified JOIN (SELECT DISTINCT race_id, events_at FROM marked) USING (race_id)
+GROUP BY race_id
+"""

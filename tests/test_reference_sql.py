@@ -35,6 +35,10 @@ CASES = {
     "pit_lap_assignment": log_sql.PIT_LAP_ASSIGNMENT_SQL,
     "lap_details": log_sql.LAP_DETAILS_SQL,
     "pit_stops": log_sql.PIT_STOPS_SQL,
+    "log_drivers": log_sql.LOG_DRIVERS_SQL,
+    "validate_race_log": log_sql.VALIDATE_RACE_LOG_SQL,
+    "sector_times": reference_sql.SECTOR_TIMES_SQL,
+    "theoretical_best_lap": reference_sql.THEORETICAL_BEST_LAP_SQL,
     "stint_summary": log_sql.STINT_SUMMARY_SQL,
     "lap_consistency": log_sql.LAP_CONSISTENCY_SQL,
     "head_to_head": plan_sql.HEAD_TO_HEAD_SQL,
