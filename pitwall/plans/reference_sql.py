@@ -11,6 +11,7 @@ from pitwall.operators.reference_sql import (
     LAP_RESULTS_SQL,
     RACE_RESULTS_SQL,
 )
+from pitwall.sources.reference_sql import LAP_DETAILS_SQL, LOG_COMPOUNDS_SQL, LOG_MAX_FUEL_SQL
 
 
 def _with(**tables: str) -> str:
@@ -208,3 +209,80 @@ SELECT a.track_guid, b.human_best, b.ai_best, coalesce(w.races, 0) AS races, coa
 FROM (SELECT DISTINCT track_guid FROM tracks) a LEFT JOIN best b ON b.track_guid = a.track_guid
 LEFT JOIN wins w ON w.track_guid = a.track_guid
 """
+
+_LD, _LC, _LF = LAP_DETAILS_SQL, LOG_COMPOUNDS_SQL, LOG_MAX_FUEL_SQL
+
+_TRACKED = """
+, tracked AS (
+  SELECT ld.*, ev.track_guid, lc.name AS compound_name,
+         ld.lap > 1 AND NOT ld.is_inlap AND NOT ld.is_outlap AS clean
+  FROM ld JOIN ev ON ev.race_id = ld.race_id
+  LEFT JOIN lc ON lc.race_id = ld.race_id AND lc.compound = ld.tire_compound_fitted
+  WHERE ev.track_guid IS NOT NULL
+)
+"""
+
+COMPOUND_PERFORMANCE_SQL = _with(ld=_LD, lc=_LC, ev=EVENT_SUMMARY_SQL).rstrip() + _TRACKED + """
+SELECT track_guid, compound_name, count(*) AS laps, avg(lap_time) AS mean_lap_time, avg(tire_used) AS mean_tire_used,
+       avg(tire_perc_start - tire_perc_end) AS mean_wear_pct
+FROM tracked WHERE clean GROUP BY 1, 2
+"""
+
+FUEL_PER_LAP_SQL = _with(ld=_LD, lc=_LC, ev=EVENT_SUMMARY_SQL, lf=_LF).rstrip() + _TRACKED + """
+SELECT track_guid, count(*) AS laps, avg(fuel_perc_start - fuel_perc_end) AS mean_fuel_pct,
+       max(fuel_perc_start - fuel_perc_end) AS max_fuel_pct
+FROM tracked t JOIN lf ON lf.race_id = t.race_id AND lf.max_fuel > 0
+WHERE clean GROUP BY 1
+"""
+
+PIT_LANE_LOSS_SQL = _with(ld=_LD, lc=_LC, ev=EVENT_SUMMARY_SQL).rstrip() + _TRACKED + """
+, per AS (
+  SELECT track_guid, count(*) FILTER (WHERE is_inlap) AS inlaps, count(*) FILTER (WHERE is_outlap) AS outlaps,
+         avg(lap_time) FILTER (WHERE clean) AS normal_mean, avg(lap_time) FILTER (WHERE is_inlap) AS inlap_mean,
+         avg(lap_time) FILTER (WHERE is_outlap) AS outlap_mean
+  FROM tracked GROUP BY 1
+)
+SELECT *, inlap_mean + outlap_mean - 2 * normal_mean AS pit_loss FROM per WHERE inlaps > 0 OR outlaps > 0
+"""
+
+LAP_STATS_ROLLUP_SQL = _with(ld=_LD, lc=_LC, ev=EVENT_SUMMARY_SQL).rstrip() + _TRACKED + """
+SELECT CASE grouping(track_guid, compound_name) WHEN 0 THEN 'track_compound' WHEN 1 THEN 'track' ELSE 'all' END
+         AS level,
+       track_guid, compound_name, count(*) AS laps, avg(lap_time) AS mean_lap_time, min(lap_time) AS min_lap_time,
+       count(*) FILTER (WHERE is_inlap) AS inlaps
+FROM tracked GROUP BY ROLLUP (track_guid, compound_name)
+"""
+
+RACE_RECONCILE_SQL = _with(lr=LAP_RESULTS_SQL, ld=_LD) + """
+, j AS (SELECT race_id, driver_index AS driver, lap, CAST(round(lap_time * 1e4) AS BIGINT) AS jt FROM lr)
+, g AS (SELECT race_id, driver_id AS driver, lap, time_end - time_start AS gt FROM ld)
+, both_races AS (SELECT DISTINCT race_id FROM j INTERSECT SELECT DISTINCT race_id FROM g)
+SELECT coalesce(j.race_id, g.race_id) AS race_id, coalesce(j.driver, g.driver) AS driver,
+       coalesce(j.lap, g.lap) AS lap, j.jt / 1e4 AS json_lap_time, g.gt / 1e4 AS log_lap_time,
+       j.jt - g.gt AS diff_ticks, coalesce(j.jt - g.gt = 0, false) AS agree
+FROM (SELECT * FROM j WHERE race_id IN (SELECT race_id FROM both_races)) j
+FULL JOIN (SELECT * FROM g WHERE race_id IN (SELECT race_id FROM both_races)) g
+  ON j.race_id = g.race_id AND j.driver = g.driver AND j.lap = g.lap
+"""
+
+VEHICLE_USAGE_SQL = _with(ro=DRIVER_ROSTER_SQL, rr=RACE_RESULTS_SQL, lr=LAP_RESULTS_SQL, ev=EVENT_SUMMARY_SQL) + """
+, won AS (SELECT DISTINCT race_id, driver_index FROM rr WHERE entry_order = 0)
+, best AS (SELECT race_id, driver_index, min(lap_time) AS best FROM lr GROUP BY 1, 2)
+SELECT ev.track_guid, ro.vehicle_guid, count(*) AS starts, count(won.race_id) AS wins, min(best.best) AS best_lap
+FROM ro JOIN ev ON ev.race_id = ro.race_id
+LEFT JOIN won ON won.race_id = ro.race_id AND won.driver_index = ro.driver_index
+LEFT JOIN best ON best.race_id = ro.race_id AND best.driver_index = ro.driver_index
+WHERE ev.track_guid IS NOT NULL AND ro.vehicle_guid IS NOT NULL GROUP BY 1, 2
+"""
+
+DRIVER_NAME_HISTORY_SQL = _with(ro=DRIVER_ROSTER_SQL, ev=EVENT_SUMMARY_SQL) + f"""
+, h AS (
+  SELECT ro.steam_id, ro.name, ro.race_id, TRY_CAST(ev.utc_start_time AS TIMESTAMPTZ) AS start
+  FROM ro JOIN ev ON ev.race_id = ro.race_id
+  WHERE {_HUMAN.replace('steam_id', 'ro.steam_id').replace('ai IS', 'ro.ai IS')}
+), dated AS (SELECT * FROM h WHERE start IS NOT NULL)
+, latest AS (SELECT steam_id, arg_max(race_id, (start, race_id)) AS latest_race FROM dated GROUP BY 1)
+SELECT d.steam_id, d.name, min(start) AS first_seen, max(start) AS last_seen, count(DISTINCT race_id) AS races,
+       bool_or(d.race_id = l.latest_race) AS is_current
+FROM dated d JOIN latest l ON l.steam_id = d.steam_id WHERE d.name IS NOT NULL GROUP BY 1, 2
+"""

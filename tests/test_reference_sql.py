@@ -47,6 +47,13 @@ CASES = {
     "driver_form_rolling": plan_sql.DRIVER_FORM_ROLLING_SQL,
     "lap_outliers": plan_sql.LAP_OUTLIERS_SQL,
     "ai_vs_human": plan_sql.AI_VS_HUMAN_SQL,
+    "compound_performance": plan_sql.COMPOUND_PERFORMANCE_SQL,
+    "fuel_per_lap": plan_sql.FUEL_PER_LAP_SQL,
+    "pit_lane_loss": plan_sql.PIT_LANE_LOSS_SQL,
+    "lap_stats_rollup": plan_sql.LAP_STATS_ROLLUP_SQL,
+    "race_reconcile": plan_sql.RACE_RECONCILE_SQL,
+    "vehicle_usage": plan_sql.VEHICLE_USAGE_SQL,
+    "driver_name_history": plan_sql.DRIVER_NAME_HISTORY_SQL,
     "collision_draft_stats": plan_sql.COLLISION_DRAFT_STATS_SQL,
     "laps_led": plan_sql.LAPS_LED_SQL,
     "position_changes": plan_sql.POSITION_CHANGES_SQL,
