@@ -27,6 +27,7 @@ def test_no_cartesian_or_row_python(spark, data_dir, name):
 
 
 def test_log_lines_are_partitioned_by_race_once(spark, data_dir):
+    spark.catalog.clearCache()
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -44,6 +45,7 @@ def test_log_lines_are_partitioned_by_race_once(spark, data_dir):
 
 
 def test_lap_windows_reuse_the_race_partitioning(spark, data_dir):
+    spark.catalog.clearCache()
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
