@@ -55,3 +55,32 @@ def test_server_activity_counts_each_delivery_once(spark):
     pipelines.server_activity_stream(spark, folder, state)
     rows = sorted(pipelines.server_activity_stream(spark, folder, state).collect())
     assert [(r.puts, r.deletes, r.paths) for r in rows] == [(2, 0, 2), (0, 1, 1)]
+
+
+def test_incremental_ingest_matches_batch_exports(spark, data_root):
+    import datetime as dt
+
+    from pitwall import jobs
+    from pitwall.sources import race_json as rj_source
+    from pitwall.sources import tables
+    from pitwall.sources.versioned import read_latest
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="pitwall-ingest-")
+    state, out = tempfile.mkdtemp(prefix="pitwall-ingest-state-"), tempfile.mkdtemp(prefix="pitwall-ingest-out-")
+    cut = dt.datetime(2026, 7, 1)
+    frames = {name: tables.read_table(spark, data_dir, name) for name in ("deliveries", "race_json", "race_log")}
+    _write_parts([(n, f.filter(f.landed_at < cut)) for n, f in frames.items()], folder)
+    pipelines.incremental_ingest(spark, folder, state, out)
+    _write_parts([(n, f.filter(f.landed_at >= cut)) for n, f in frames.items()], folder)
+    final = {r.race_id: r for r in pipelines.incremental_ingest(spark, folder, state, out).collect()}
+    docs = rj_source.race_docs(frames["race_json"], frames["deliveries"]).select("race_id", "delivery_id").collect()
+    logs = jobs.current_exports(spark, data_dir).filter("kind = 'log'").collect()
+    assert {r.race_id: r.delivery_id for r in docs} == {
+        k: v.json_delivery_id for k, v in final.items() if v.json_delivery_id is not None}
+    assert {r.race_id: r.delivery_id for r in logs} == {
+        k: v.log_delivery_id for k, v in final.items() if v.log_delivery_id is not None}
+    laps = read_latest(spark, out, "json_lap_results").drop("delivery_id")
+    expected = jobs.lap_results(spark, data_dir)
+    assert laps.exceptAll(expected.select(*laps.columns)).count() == 0
+    assert expected.select(*laps.columns).exceptAll(laps).count() == 0
