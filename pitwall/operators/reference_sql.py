@@ -188,3 +188,28 @@ SELECT b.race_id, b.driver_index, b.best_ticks / 1e4 AS best_lap,
        (b.best_ticks - CASE WHEN b.best_ticks IS NOT NULL AND x.timed = b.n_sectors THEN x.theo END) / 1e4 AS gain
 FROM best b LEFT JOIN sectors x ON x.race_id = b.race_id AND x.driver_index = b.driver_index
 """
+
+VALIDATE_RACE_JSON_SQL = r"""
+WITH latest AS (
+  SELECT path, delivery_id,
+         row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, delivery_id DESC) AS rn
+  FROM deliveries
+), raw AS (
+  SELECT DISTINCT delivery_id, path, regexp_replace(content, '^\x{FEFF}', '') AS text FROM race_json
+), texts AS (
+  SELECT delivery_id, path, json_valid(text) AS readable,
+         CASE WHEN json_valid(text) THEN text ELSE '{}' END AS j
+  FROM raw
+), checked AS (
+  SELECT t.delivery_id, t.path, coalesce(l.delivery_id = t.delivery_id, false) AS is_current,
+         CASE WHEN NOT (readable AND json_type(j) = 'OBJECT') THEN 'unparsable'
+              WHEN coalesce(json_type(j, '$.players'), '') <> 'ARRAY'
+                OR coalesce(json_type(j, '$.raceStats.raceRanking.entries'), '') <> 'ARRAY'
+                OR coalesce(json_type(j, '$.raceStats.playerStats'), '') <> 'ARRAY' THEN 'missing_fields'
+              ELSE 'ok' END AS status, j
+  FROM texts t LEFT JOIN latest l ON l.path = t.path AND l.rn = 1
+)
+SELECT delivery_id, path, is_current, status,
+       CASE WHEN status = 'ok' THEN CAST(json_array_length(j, '$.players') AS BIGINT) END AS players
+FROM checked
+"""

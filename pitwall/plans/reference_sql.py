@@ -286,3 +286,25 @@ SELECT d.steam_id, d.name, min(start) AS first_seen, max(start) AS last_seen, co
        bool_or(d.race_id = l.latest_race) AS is_current
 FROM dated d JOIN latest l ON l.steam_id = d.steam_id WHERE d.name IS NOT NULL GROUP BY 1, 2
 """
+
+TIRE_DEGRADATION_SQL = _with(ld=_LD, lc=_LC, ev=EVENT_SUMMARY_SQL) + """
+, firsts AS (SELECT *, min(lap) OVER (PARTITION BY race_id, driver_id) AS first_row_lap FROM ld)
+, numbered AS (
+  SELECT *, sum(CASE WHEN is_outlap OR lap = first_row_lap THEN 1 ELSE 0 END)
+              OVER (PARTITION BY race_id, driver_id ORDER BY lap ROWS UNBOUNDED PRECEDING) AS stint
+  FROM firsts
+), aged AS (
+  SELECT *, lap - min(lap) OVER (PARTITION BY race_id, driver_id, stint) + 1 AS tire_age,
+         arg_min(tire_compound_fitted, lap) OVER (PARTITION BY race_id, driver_id, stint) AS stint_compound
+  FROM numbered
+), rows AS (
+  SELECT a.*, ev.track_guid, lc.name AS compound_name
+  FROM aged a JOIN ev ON ev.race_id = a.race_id
+  LEFT JOIN lc ON lc.race_id = a.race_id AND lc.compound = a.stint_compound
+  WHERE ev.track_guid IS NOT NULL AND a.lap > 1 AND NOT a.is_inlap AND NOT a.is_outlap
+)
+SELECT track_guid, compound_name, count(*) AS points,
+       CASE WHEN count(DISTINCT tire_age) >= 2 THEN regr_slope(lap_time, tire_age) END AS slope,
+       CASE WHEN count(DISTINCT tire_age) >= 2 THEN regr_intercept(lap_time, tire_age) END AS intercept
+FROM rows GROUP BY 1, 2
+"""
