@@ -10,8 +10,9 @@ from pitwall.operators.reference_sql import (
     FASTEST_LAPS_SQL,
     LAP_RESULTS_SQL,
     RACE_RESULTS_SQL,
+    VALIDATE_RACE_JSON_SQL,
 )
-from pitwall.sources.reference_sql import LAP_DETAILS_SQL, LOG_COMPOUNDS_SQL, LOG_MAX_FUEL_SQL
+from pitwall.sources.reference_sql import LAP_DETAILS_SQL, LOG_COMPOUNDS_SQL, LOG_MAX_FUEL_SQL, LOG_REJECTS_SQL
 
 
 def _with(**tables: str) -> str:
@@ -308,3 +309,28 @@ SELECT track_guid, compound_name, count(*) AS points,
        CASE WHEN count(DISTINCT tire_age) >= 2 THEN regr_intercept(lap_time, tire_age) END AS intercept
 FROM rows GROUP BY 1, 2
 """
+
+QUALITY_REPORT_SQL = r"""
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, delivery_id DESC) AS rn FROM deliveries
+), cur AS (
+  SELECT regexp_replace(path, '(\.details\.log|\.json)$', '') AS race_id, kind, delivery_id, server
+  FROM latest WHERE rn = 1 AND action = 'put'
+), validation AS (""" + VALIDATE_RACE_JSON_SQL + """), rejects AS (""" + LOG_REJECTS_SQL + """
+), files AS (
+  SELECT server, count(*) FILTER (WHERE kind = 'json') AS json_files,
+         count(*) FILTER (WHERE kind = 'json' AND v.status <> 'ok') AS bad_json,
+         count(*) FILTER (WHERE kind = 'log') AS log_files
+  FROM cur LEFT JOIN validation v ON v.delivery_id = cur.delivery_id GROUP BY server
+), rej AS (
+  SELECT c.server, count(*) AS rejected_lines FROM rejects r JOIN cur c ON c.race_id = r.race_id AND c.kind = 'log'
+  GROUP BY c.server
+), races AS (
+  SELECT race_id, coalesce(max(server) FILTER (WHERE kind = 'json'), max(server) FILTER (WHERE kind = 'log')) AS server,
+         count(*) FILTER (WHERE kind = 'json') > 0 AND count(*) FILTER (WHERE kind = 'log') > 0 AS complete
+  FROM cur GROUP BY race_id
+), inc AS (SELECT server, count(*) AS incomplete_races FROM races WHERE NOT complete GROUP BY server)
+SELECT f.server, f.json_files, f.bad_json, f.log_files, coalesce(rej.rejected_lines, 0) AS rejected_lines,
+       coalesce(inc.incomplete_races, 0) AS incomplete_races
+FROM files f LEFT JOIN rej ON rej.server = f.server LEFT JOIN inc ON inc.server = f.server
+"""

@@ -56,6 +56,7 @@ CASES = {
     "driver_name_history": plan_sql.DRIVER_NAME_HISTORY_SQL,
     "validate_race_json": reference_sql.VALIDATE_RACE_JSON_SQL,
     "tire_degradation": plan_sql.TIRE_DEGRADATION_SQL,
+    "quality_report": plan_sql.QUALITY_REPORT_SQL,
     "collision_draft_stats": plan_sql.COLLISION_DRAFT_STATS_SQL,
     "laps_led": plan_sql.LAPS_LED_SQL,
     "position_changes": plan_sql.POSITION_CHANGES_SQL,
