@@ -74,7 +74,7 @@ def lap_details(events: DataFrame) -> DataFrame:
     """Pit-aware lap table: per driver and completed lap, times, readings, in/out laps, positions.
 
     Times stay in ticks except lap_time (seconds). fuel_used_start/end hold fuel *left*, as
-    the game's own converter names them. position_end is a competition rank of time_end
+    the established column names have it. position_end is a competition rank of time_end
     within the lap (1, 1, 3); position_start is the grid slot on lap 1, else the previous
     row's position_end.
     """

@@ -131,7 +131,7 @@ def log_drivers(classified: DataFrame) -> DataFrame:
     """The players section as a roster.
 
     team is token 4 when it starts with ``[`` (and name is the rest of the line), else ''
-    and name is token 4 alone, as the game's own converter reads it. full_name is the whole
+    and name is token 4 alone (the first name, kept for compatibility). full_name is the whole
     text after the team id with a leading bracketed clan tag removed.
     """
     df = _accepted(classified, PLAYERS)
