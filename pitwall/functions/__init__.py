@@ -18,10 +18,11 @@ from pitwall.functions.columns import (
     strip_whitespace,
     token,
     tokens,
+    utc_date,
 )
 
 __all__ = [
     "DECIMAL_PATTERN", "INTEGER_PATTERN", "TICKS_PER_SECOND", "ensure_array", "has_bit", "is_human",
     "iso_utc_timestamp", "parse_decimal", "parse_integer", "race_id_from_path", "seconds",
-    "strip_whitespace", "token", "tokens",
+    "strip_whitespace", "token", "tokens", "utc_date",
 ]

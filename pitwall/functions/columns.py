@@ -78,3 +78,8 @@ def is_human(steam_id, ai) -> Column:
     """A human roster entry: a real account id (AI drivers share the id "0") and ai not true."""
     sid = _col(steam_id)
     return sid.isNotNull() & (sid != F.lit("0")) & ~F.coalesce(_col(ai), F.lit(False))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
