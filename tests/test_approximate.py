@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 from pitwall import jobs
+from pitwall.sources import ledger, tables
 
 
 def test_lap_time_percentiles_within_rank_bound(spark, data_root):
@@ -38,3 +39,22 @@ def test_approx_distinct_drivers_within_bound(spark, data_root):
     assert set(got) == set(exact)
     for key, n in exact.items():
         assert abs(got[key] - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_delivery_latency_within_rank_bound(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    files = jobs.current_exports(spark, data_dir).filter("kind = 'json'").select("race_id", "first_landed_at")
+    current = ledger.current_exports(tables.deliveries(spark, data_dir)).filter("kind = 'json'")
+    servers = {r.race_id: r.server for r in current.collect()}
+    starts = jobs.event_summary(spark, data_dir).selectExpr("race_id", "try_to_timestamp(utc_start_time) AS start")
+    lat = defaultdict(list)
+    for r in files.join(starts, "race_id").filter("start IS NOT NULL").collect():
+        lat[servers[r.race_id]].append((r.first_landed_at - r.start).total_seconds())
+    for row in jobs.delivery_latency(spark, data_dir).collect():
+        vals = sorted(lat[row.server])
+        assert row.files == len(vals) and math.isclose(row.max_latency, vals[-1], rel_tol=1e-9)
+        for p, got in ((0.5, row.p50), (0.95, row.p95)):
+            exact_rank = math.ceil(p * len(vals))
+            slack = max(1, int(0.01 * len(vals))) if len(vals) >= 100 else 0
+            assert any(math.isclose(got, v, rel_tol=1e-9)
+                       for v in vals[max(0, exact_rank - 1 - slack):exact_rank + slack])
