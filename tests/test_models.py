@@ -79,3 +79,22 @@ def test_elo_waves_match_sequential_replay(spark):
     for acc, value in rating.items():
         assert abs(got[acc].rating - value) < 1e-9
     assert got["a"].rated_races == 3
+
+
+def test_clusters_cover_every_account_once(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = jobs.driver_clusters(spark, data_dir).collect()
+    ids = [r.steam_id for r in rows]
+    assert len(ids) == len(set(ids)) > 0
+    assert {r.cluster for r in rows} <= set(range(4))
+    assert all(r.pace > 0 and 0 <= r.collision_rate <= 1 and r.pit_rate >= 0 for r in rows)
+
+
+def test_finish_position_model_beats_the_mean(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    pred = jobs.finish_position_model(spark, data_dir).cache()
+    mean = pred.filter("split = 'train'").agg(F.avg("finish_position")).collect()[0][0]
+    test = pred.filter("split = 'test'")
+    row = test.agg(F.avg(F.abs(F.col("predicted") - F.col("finish_position"))).alias("model"),
+                   F.avg(F.abs(F.lit(mean) - F.col("finish_position"))).alias("baseline")).collect()[0]
+    assert row.model < row.baseline
