@@ -84,3 +84,13 @@ def test_incremental_ingest_matches_batch_exports(spark, data_root):
     expected = jobs.lap_results(spark, data_dir)
     assert laps.exceptAll(expected.select(*laps.columns)).count() == 0
     assert expected.select(*laps.columns).exceptAll(laps).count() == 0
+
+
+def test_live_standings_stream_equals_batch(spark, data_root):
+    from pitwall import jobs
+    from pitwall.operators import telemetry
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    streamed = jobs.live_standings_stream(spark, data_dir)
+    batch = telemetry.live_standings(jobs.telemetry_events(spark, data_dir))
+    assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
