@@ -10,7 +10,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -48,7 +48,7 @@ def byte_letters() -> list[str]:
 class WordBpe:
     """Encoder and decoder of one vocabulary, with a bounded cache of encoded chunks."""
 
-    def __init__(self, path: str, cache_size: int = 400_000):
+    def __init__(self, path: str, cache_size: int = 300_000):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -194,33 +194,34 @@ def encoder(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def encode_documents(docs: DataFrame, path: str, end: tuple[int, ...] = ()) -> DataFrame:
-    """doc_id and ids (binary, little-endian unsigned 32-bit) of every document, then the ids in ``end``."""
+def map_ids(docs: DataFrame, path: str, make: Callable[[pa.Array, list[bytes]], pa.RecordBatch], schema: str,
+            end: tuple[int, ...] = ()) -> DataFrame:
+    """Encode every document, followed by the ids in ``end``, and turn each slice into rows.
+
+    ``make`` gets the documents' doc_id and their ids (little-endian unsigned 32-bit) and runs in
+    the process that encodes. ``schema`` describes the columns after doc_id.
+    """
     tail = np.array(end, "<u4").tobytes()
 
     def encode(batches):
         bpe = encoder(path)
         for batch in in_slices(batches):
-            ids = [x + tail for x in bpe.encode(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield make(batch.column(0), [x + tail for x in bpe.encode(batch.column(1).to_pylist())])
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
+        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
 
 
 def encoding_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document: number of ids, and digests of the ids and the decoded text."""
     path = vocabulary_path(vocabulary)
 
-    def digest(batches):
-        bpe = encoder(path)
-        for batch in in_slices(batches):
-            ids = batch.column(1).to_pylist()
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
-                pa.array([hashlib.sha256(bpe.decode(x).encode()).hexdigest() for x in ids], pa.string()),
-            ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return encode_documents(documents(spark, data_dir), path).mapInArrow(
-        digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digest(docs: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
+        decode = encoder(path).decode
+        return pa.RecordBatch.from_arrays([
+            docs, pa.array([len(x) // 4 for x in ids], pa.int64()),
+            pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
+            pa.array([hashlib.sha256(decode(x).encode()).hexdigest() for x in ids], pa.string()),
+        ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return map_ids(documents(spark, data_dir), path, digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")

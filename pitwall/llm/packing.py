@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.bpe import encode_documents, vocabulary_path
-from pitwall.llm.storage import documents, in_slices, number_rows, stored
+from pitwall.llm.bpe import map_ids, vocabulary_path
+from pitwall.llm.storage import documents, number_rows, stored
 
 END_ID = 0
 
@@ -86,20 +86,18 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> Data
 
     A null or empty text gives one piece with the end id alone.
     """
-    def cut(batches):
-        for batch in in_slices(batches):
-            rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[start:start + 4 * capacity]
-                    rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (batch.schema.types[0], pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    encoded = encode_documents(docs, vocabulary, end=(END_ID,))
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    def cut(names: pa.Array, encoded: list[bytes]) -> pa.RecordBatch:
+        rows = []
+        for doc, ids in enumerate(encoded):
+            for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                part = ids[start:start + 4 * capacity]
+                rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part)))
+        doc, *columns = zip(*rows, strict=True)
+        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
+        return pa.RecordBatch.from_arrays([names.take(pa.array(doc)), *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))],
+                                          ["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    return map_ids(docs, vocabulary, cut, "piece int, start long, length long, ids_crc32 long", end=(END_ID,))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

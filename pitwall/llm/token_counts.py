@@ -40,7 +40,7 @@ def unigram_scores(path: str) -> list[tuple[str, float]]:
 class TokenCounter:
     """Counts the tokens of each word's most probable segmentation, with a bounded cache."""
 
-    def __init__(self, scores: list[tuple[str, float]], cache_size: int = 400_000):
+    def __init__(self, scores: list[tuple[str, float]], cache_size: int = 300_000):
         known = {piece.encode(): score for piece, score in scores}
         unknown = min(known.values()) - UNKNOWN_PENALTY
         for byte in range(256):  # bytes of letters that no piece has
