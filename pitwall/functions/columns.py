@@ -60,8 +60,10 @@ def parse_decimal(text) -> Column:
 
 
 def iso_utc_timestamp(text) -> Column:
-    """Read an ISO-8601 text (``2026-10-21T02:10:37Z``) as a timestamp; null if unreadable."""
-    return F.try_to_timestamp(_col(text))
+    """Read an ISO-8601 date and time (``2026-10-21T02:10:37Z``), in UTC if it names no zone; else null."""
+    c = _col(text)
+    zoned = F.when(c.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"), F.try_to_timestamp(zoned))
 
 
 def has_bit(flags, bit: int) -> Column:

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.session import shared, work_dir
+from pitwall.session import work_dir
 
 from pitwall.operators import laps, pits, results, telemetry
-from pitwall.plans import careers, export, models, quality, ratings, standings, tires, tracks
+from pitwall.plans import careers, export, models, quality, standings, tires, tracks
 from pitwall.sources import ledger, race_json, race_log, tables
 from pitwall.streaming import pipelines
 
@@ -21,11 +21,6 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_json.race_docs(tables.race_json(spark, data_dir), tables.deliveries(spark, data_dir))
 
 
-def _shared_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed documents, materialized once for jobs that read them along several branches."""
-    return shared(_docs(spark, data_dir))
-
-
 # --- ledger -------------------------------------------------------------------------------
 
 def current_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +96,7 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Telemetry events, materialized once: lap windows, pit charging and the grid all read them."""
-    return shared(race_log.telemetry_events(_classified(spark, data_dir)))
+    return race_log.telemetry_events(_classified(spark, data_dir))
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +187,7 @@ class _RaceTables:
     """The flat JSON-derived tables of one folder, built from a single parse of the documents."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.docs = _shared_docs(spark, data_dir)
+        self.docs = _docs(spark, data_dir)
 
     def events(self) -> DataFrame:
         return results.event_summary(self.docs)
@@ -362,7 +356,7 @@ class _LogTables:
 
     def events(self) -> DataFrame:
         if self._events is None:
-            self._events = shared(race_log.telemetry_events(self.classified))
+            self._events = race_log.telemetry_events(self.classified)
         return self._events
 
     def details(self) -> DataFrame:
@@ -445,28 +439,24 @@ def log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def race_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream log files in landing order; lap details of the current versions."""
     state = work_dir(spark, "race-log-stream")
-    pipelines.race_log_stream(spark, data_dir, state)
     return pipelines.race_log_stream(spark, data_dir, state)
 
 
 def live_standings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream log files; standings per race of the current versions."""
     state = work_dir(spark, "live-standings")
-    pipelines.live_standings_stream(spark, data_dir, state)
     return pipelines.live_standings_stream(spark, data_dir, state)
 
 
 def server_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ledger; hourly delivery counts per upload server."""
     state = work_dir(spark, "server-activity")
-    pipelines.server_activity_stream(spark, data_dir, state)
     return pipelines.server_activity_stream(spark, data_dir, state)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental export runs (a second run resumes and finds nothing new)."""
+    """One incremental export run over everything that has landed."""
     state, out = work_dir(spark, "ingest-state"), work_dir(spark, "ingest-out")
-    pipelines.incremental_ingest(spark, data_dir, state, out)
     return pipelines.incremental_ingest(spark, data_dir, state, out)
 
 
@@ -494,9 +484,3 @@ def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finishing-position predictions from grid, track, vehicle and form."""
     t = _RaceTables(spark, data_dir)
     return models.finish_position_model(t.results(), t.roster(), t.events())
-
-
-def driver_rating_elo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elo ratings of human accounts in race start order."""
-    t = _RaceTables(spark, data_dir)
-    return ratings.driver_rating_elo(t.roster(), t.results(), t.events())

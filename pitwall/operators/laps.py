@@ -105,12 +105,12 @@ def sector_splits(docs: DataFrame) -> DataFrame:
         F.posexplode(F.transform(F.sequence(F.lit(1), F.size("bounds") - 1),
                                  lambda i: F.get("bounds", i) - F.get("bounds", i - 1))).alias("sector", "sector_ticks"),
     )
-    return pairs.filter(F.col("sector_ticks").isNotNull()).withColumn("sector", F.col("sector").cast("long"))
+    return pairs.withColumn("sector", F.col("sector").cast("long"))
 
 
 def sector_times(docs: DataFrame) -> DataFrame:
     """Sector times of every completed lap, in seconds."""
-    return sector_splits(docs).select(
+    return sector_splits(docs).filter(F.col("sector_ticks").isNotNull()).select(
         "race_id", "driver_index", "lap", "sector", seconds("sector_ticks").alias("sector_time"))
 
 
@@ -122,13 +122,13 @@ def theoretical_best_lap(docs: DataFrame) -> DataFrame:
     """
     s = sector_splits(docs)
     per_lap = s.groupBy("race_id", "driver_index", "lap").agg(
-        F.count("*").alias("n"), F.sum("sector_ticks").alias("lap_ticks"), F.first("n_sectors").alias("n_sectors"))
+        F.count("sector_ticks").alias("n"), F.sum("sector_ticks").alias("lap_ticks"), F.first("n_sectors").alias("n_sectors"))
     best_lap = per_lap.groupBy("race_id", "driver_index").agg(
         F.min(F.when(F.col("n") == F.col("n_sectors"), F.col("lap_ticks"))).alias("best_ticks"),
         F.first("n_sectors").alias("n_sectors"))
     per_sector = s.groupBy("race_id", "driver_index", "sector").agg(F.min("sector_ticks").alias("best_sector"))
     theo = per_sector.groupBy("race_id", "driver_index").agg(
-        F.count("*").alias("sectors_timed"), F.sum("best_sector").alias("theo_ticks"))
+        F.count("best_sector").alias("sectors_timed"), F.sum("best_sector").alias("theo_ticks"))
     joined = best_lap.join(theo, ["race_id", "driver_index"], "left")
     theo_ticks = F.when(F.col("best_ticks").isNotNull() & (F.col("sectors_timed") == F.col("n_sectors")),
                         F.col("theo_ticks"))

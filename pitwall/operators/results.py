@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import ensure_array, has_bit, seconds
+from pitwall.functions import ensure_array, has_bit, parse_integer, seconds
 
 
 class _Doc:
@@ -120,9 +120,9 @@ def lap_entries(docs: DataFrame) -> DataFrame:
         "race_id", "driver_index", "sectors", "start_position",
         (F.col("lap0") + 1).cast("long").alias("lap"),
         F.col("entry")["cFlags"].alias("lap_c_flag"),
-        F.col("entry")["times"].alias("times"),
+        F.transform(F.col("entry")["times"], parse_integer).alias("times"),
         F.get("entries", F.col("lap0") - 1)["cFlags"].alias("prev_c_flag"),
-        F.get(F.get("entries", F.col("lap0") + 1)["times"], F.lit(0)).alias("next_line"),
+        parse_integer(F.get(F.get("entries", F.col("lap0") + 1)["times"], F.lit(0))).alias("next_line"),
     )
 
 

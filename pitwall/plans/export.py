@@ -77,6 +77,7 @@ def export_race_json(race_json: DataFrame, deliveries: DataFrame, out_dir: str,
     write_version(quarantine, out_dir, "quarantine", version)
     for name, df in json_tables(docs).items():
         write_version(df.sortWithinPartitions("race_id"), out_dir, name, version)
+    parsed.unpersist()
     return json_counts(docs, read_latest(spark, out_dir, "lap_results"))
 
 
@@ -119,5 +120,7 @@ def export_race_log(race_log_df: DataFrame, deliveries: DataFrame, out_dir: str,
     events = shared(race_log.telemetry_events(classified))
     for name, df in log_tables(classified, events).items():
         write_version(df.sortWithinPartitions("race_id"), out_dir, name, version)
+    events.unpersist()
+    classified.unpersist()
     written = {name: read_latest(spark, out_dir, name) for name in LOG_TABLES}
     return log_counts(classified, written, events)

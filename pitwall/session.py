@@ -53,13 +53,15 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and working tables.
 
-    The cluster's ``spark.checkpoint.dir`` wins. Only a session without one (a local test
-    session) gets a fresh private folder.
+    The cluster's ``spark.checkpoint.dir`` wins. Only a local session without one gets a fresh
+    private folder; on a cluster the executors would not share it, so that is an error.
     """
     configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="pitwall-checkpoints-")
         spark.sparkContext.setCheckpointDir(configured)
     elif not spark.sparkContext.getCheckpointDir():
@@ -78,7 +80,8 @@ def shared(df):
 
     Persisted in memory with spill to disk. Unlike a checkpoint, a cached plan keeps its
     hash partitioning (by race_id), so the windows and joins reading it need no shuffle; a
-    lost executor's blocks are recomputed from lineage.
+    lost executor's blocks are recomputed from lineage. The caller must unpersist it before it
+    returns: a later plan over the same folder would otherwise read the old rows.
     """
     from pyspark import StorageLevel
 

@@ -25,7 +25,8 @@ PLAYER = _struct(("localIndex", L), ("name", S), ("id", S), ("ai", B), ("clan",
 VEHICLE = _struct(("name", S), ("guid", S))
 RACE_ENTRY = _struct(("playerIndex", L), ("time", L), ("lapsCompleted", L), ("lastCheckpoint", L))
 LAP_ENTRY = _struct(("playerIndex", L), ("lap", L), ("time", L), ("cFlags", L))
-LAP_CROSSINGS = _struct(("cFlags", L), ("times", T.ArrayType(L)))
+# Crossing times are read as text, so that one that is no integer does not empty its whole array.
+LAP_CROSSINGS = _struct(("cFlags", L), ("times", T.ArrayType(S)))
 PLAYER_STATS = _struct(("startTime", L), ("lapsToFinish", L),
                        ("checkpointTimes", T.ArrayType(LAP_CROSSINGS)))
 
@@ -66,8 +67,12 @@ def is_json_object(doc: Column, text: Column) -> Column:
     the parser (syntax errors, or merely a value of an unexpected type) are re-read with
     ``json_object_keys``, which is null for anything but a well-formed object.
     """
-    return doc.isNotNull() & (
-        doc[CORRUPT].isNull() | F.json_object_keys(without_bom(text)).isNotNull())
+    plain = without_bom(text)
+    # The parser stops after the first object. More text ends in no brace, or begins a second
+    # object; inside one, "} {" only occurs in strings, and those few texts are read as an array.
+    alone = plain.rlike(r"\}\s*\z") & (~plain.rlike(r"\}\s*\{") | (
+        F.size(F.from_json(F.concat(F.lit("["), plain, F.lit("]")), T.ArrayType(S), {"mode": "PERMISSIVE"})) == 1))
+    return doc.isNotNull() & alone & (doc[CORRUPT].isNull() | F.json_object_keys(plain).isNotNull())
 
 
 def parse_files(files: DataFrame) -> DataFrame:

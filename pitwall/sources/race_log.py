@@ -43,7 +43,7 @@ def log_lines(files: DataFrame) -> DataFrame:
     keep = [c for c in files.columns if c != "content"]
     lines = files.select(*keep, F.posexplode(kept).alias("pos", "raw"))
     return lines.select(*keep, (F.col("pos") + 1).cast("long").alias("line_no"),
-                        F.regexp_replace("raw", "\r$", "").alias("line"))
+                        F.regexp_replace("raw", "\r\\z", "").alias("line"))
 
 
 # Typed views of the tokens, parsed once per line: (column, token index, parser).
@@ -137,8 +137,8 @@ def log_drivers(classified: DataFrame) -> DataFrame:
     df = _accepted(classified, PLAYERS)
     tok4 = token("toks", 3)
     tagged = tok4.startswith("[")
-    after_tok4 = F.regexp_extract("text", r"^\S+\s+\S+\s+\S+\s+\S+\s+(.*)$", 1)
-    after_tok3 = F.regexp_extract("text", r"^\S+\s+\S+\s+\S+\s+(.*)$", 1)
+    after_tok4 = F.regexp_extract("text", r"(?s)^\S+\s+\S+\s+\S+\s+\S+\s+(.*)$", 1)
+    after_tok3 = F.regexp_extract("text", r"(?s)^\S+\s+\S+\s+\S+\s+(.*)$", 1)
     full = strip_whitespace(F.regexp_replace(after_tok3, r"^\[[^\]]*\]", ""))
     return df.select(
         "race_id", "line_no",

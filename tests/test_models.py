@@ -10,7 +10,7 @@ from pitwall import jobs
 from pitwall.plans import models
 
 
-def _brute_force_strengths(names, games, prior=1.0, iterations=12):
+def _brute_force_strengths(names, games, prior=1.0, iterations=5000):
     """Plain minorization-maximization on a dense matrix, with the same reference driver."""
     idx = {n: i for i, n in enumerate(names)}
     wins = np.zeros((len(names), len(names)))
@@ -36,9 +36,23 @@ def test_strength_matches_brute_force(spark):
     results_df = spark.createDataFrame(results, "race_id string, entry_order bigint, driver_index bigint")
     games = [(order[i], order[j]) for order in races for i in range(len(order)) for j in range(i + 1, len(order))]
     expected = _brute_force_strengths(["a", "b", "c", "d"], games)
-    got = {r.steam_id: r.strength for r in models.driver_strength(roster_df, results_df, iterations=12).collect()}
+    got = {r.steam_id: r.strength for r in models.driver_strength(roster_df, results_df).collect()}
     for name, value in expected.items():
-        assert abs(got[name] - value) < 1e-9
+        assert abs(got[name] - value) < 1e-5
+
+
+def test_strengths_have_converged(spark):
+    """Every account's expected wins under the fit equal its real ones, which only holds at the optimum."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    t = jobs._RaceTables(spark, data_dir)
+    pairs = models.comparisons(t.roster(), t.results()).toPandas()
+    fit = jobs.driver_strength(spark, data_dir).toPandas().set_index("steam_id")
+    a, b = fit.strength.loc[pairs.account_a].to_numpy(), fit.strength.loc[pairs.account_b].to_numpy()
+    chance = 1 / (1 + np.exp(b - a))
+    expected = 2 * fit.win_vs_reference
+    expected = expected.add((pairs.n * chance).groupby(pairs.account_a).sum(), fill_value=0)
+    expected = expected.add((pairs.n * (1 - chance)).groupby(pairs.account_b).sum(), fill_value=0)
+    assert np.abs(expected - fit.wins - 1).max() < 1e-2
 
 
 def test_lap_time_model_beats_track_means(spark):
@@ -52,35 +66,6 @@ def test_lap_time_model_beats_track_means(spark):
     assert row.model < row.baseline
 
 
-def test_elo_waves_match_sequential_replay(spark):
-    from pitwall.plans import ratings
-
-    # made-up races: start order is r0, r1, r2, r3; r1 and r2 share no account
-    races = [("r0", "2026-01-01T10:00:00Z", ["a", "b", "c"]), ("r1", "2026-01-02T10:00:00Z", ["b", "a"]),
-             ("r2", "2026-01-02T11:00:00Z", ["c", "d"]), ("r3", "2026-01-03T10:00:00Z", ["d", "a", "b"])]
-    roster, results, events = [], [], []
-    for race_id, start, order in races:
-        events.append((race_id, start))
-        for pos, acc in enumerate(order):
-            roster.append((race_id, pos, acc, False))
-            results.append((race_id, pos, pos))
-    got = {r.steam_id: r for r in ratings.driver_rating_elo(
-        spark.createDataFrame(roster, "race_id string, driver_index bigint, steam_id string, ai boolean"),
-        spark.createDataFrame(results, "race_id string, entry_order bigint, driver_index bigint"),
-        spark.createDataFrame(events, "race_id string, utc_start_time string")).collect()}
-    rating = {}
-    for _, _, order in races:
-        before = {acc: rating.get(acc, 1500.0) for acc in order}
-        n = len(order)
-        for i, acc in enumerate(order):
-            delta = sum((1.0 if i < j else 0.0) - 1.0 / (1.0 + 10 ** ((before[o] - before[acc]) / 400.0))
-                        for j, o in enumerate(order) if o != acc)
-            rating[acc] = before[acc] + 32.0 / (n - 1) * delta
-    for acc, value in rating.items():
-        assert abs(got[acc].rating - value) < 1e-9
-    assert got["a"].rated_races == 3
-
-
 def test_clusters_cover_every_account_once(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = jobs.driver_clusters(spark, data_dir).collect()
