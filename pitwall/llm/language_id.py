@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import add_from_text, documents
+from pitwall.llm.storage import add_from_text, documents, hashed_share
 
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -178,7 +178,9 @@ def train_on_sample(docs: DataFrame, allowed: Column, key: str = "doc_id", text:
     smallest hashes of their key; None if there are none."""
     size = F.greatest(F.length(text) - SAMPLE_BYTES, F.lit(0)) + 1
     part = F.substring(F.col(text), F.pmod(F.xxhash64(key, F.lit(1)), size).cast("int") + 1, F.lit(SAMPLE_BYTES))
-    rows = docs.where(allowed & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+    labelled = docs.where(allowed & F.col(lang).isNotNull())
+    labelled = labelled.where(hashed_share(key, labelled.count(), SAMPLE_TEXTS))
+    rows = labelled.where(F.col(text).rlike(r"\p{L}")).select(
         F.xxhash64(key).alias("rank"), part.alias("text"), F.col(lang).alias("lang")
     ).orderBy("rank", "text").limit(SAMPLE_TEXTS).collect()
     return train([r["text"].encode().lower() for r in rows], [r["lang"] for r in rows]) if rows else None

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import documents, in_slices, stored
+from pitwall.llm.storage import documents, hashed_share, in_slices, stored
 
 PIVOTS = 256
 PLACES = 128
@@ -87,7 +87,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = 5, key:
     usable = usable & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
     rows = vectors.select(F.col(key).cast("long").alias("id"), x.cast("array<double>").alias("vector"), is_query.alias("query")).where(
         x.isNotNull() & usable)
-    sample = rows.select(F.xxhash64("id").alias("rank"), "id", "vector").orderBy("rank", "id").limit(PIVOT_SAMPLE).collect()
+    sample = rows.where(hashed_share("id", vectors.count(), PIVOT_SAMPLE)).select(F.xxhash64("id").alias("rank"), "id", "vector").orderBy("rank", "id").limit(PIVOT_SAMPLE).collect()
     pivots = spread_pivots(np.array([r["vector"] for r in sample])) if sample else np.zeros((1, 1))
 
     def represent(batches):

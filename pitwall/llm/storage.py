@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_share(key: str, rows: int, wanted: int) -> Column:
+    """True for a share of the keys, by their hash, that holds ``wanted`` of ``rows`` rows several times over.
+
+    An ordered limit gathers that many rows from every task; this filter keeps their sum bounded.
+    """
+    share = min(1.0, 4 * wanted / max(rows, 1))
+    return F.pmod(F.xxhash64(key, F.lit("share")), F.lit(1 << 40)) < int(share * (1 << 40))
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into pieces of a bounded number of rows, so that memory stays bounded."""
     for batch in batches:
