@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.session import work_dir
 
 from pitwall.operators import laps, pits, results, telemetry
-from pitwall.plans import careers, export, models, quality, standings, tires, tracks
+from pitwall.plans import careers, export, models, quality, race_laps, standings, tires, tracks
 from pitwall.sources import ledger, race_json, race_log, tables
 from pitwall.streaming import pipelines
 
@@ -40,9 +40,13 @@ def race_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- race documents -------------------------------------------------------------------------
 
-def validate_race_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readability and required structure of every delivered JSON file."""
-    return race_json.validate_race_json(tables.race_json(spark, data_dir), tables.deliveries(spark, data_dir))
+def validate_race_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readability and required structure of every delivered JSON file.
+
+    Writes the result as table ``checks`` and the files that fail as table ``quarantine``.
+    """
+    checks = race_json.validate_race_json(tables.race_json(spark, data_dir), tables.deliveries(spark, data_dir))
+    return export.write_checks(checks, out_dir or work_dir(spark, "json-checks"))
 
 
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,6 +286,12 @@ def driver_form_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.driver_form_rolling(t.roster(), t.results(), t.events())
 
 
+def driver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts of human accounts and how many still race in later months."""
+    t = _RaceTables(spark, data_dir)
+    return careers.driver_retention(t.roster(), t.events())
+
+
 def track_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fastest lap ever per track."""
     t = _RaceTables(spark, data_dir)
@@ -362,6 +372,9 @@ class _LogTables:
     def details(self) -> DataFrame:
         return pits.lap_details(self.events())
 
+    def drivers(self) -> DataFrame:
+        return race_log.log_drivers(self.classified)
+
     def compounds(self) -> DataFrame:
         return race_log.log_compounds(self.classified)
 
@@ -413,10 +426,28 @@ def race_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.race_reconcile(_RaceTables(spark, data_dir).lap_ticks(), _LogTables(spark, data_dir).details())
 
 
+def combined_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lap of either export with times, positions, contact, tires, fuel and damage."""
+    t, g = _RaceTables(spark, data_dir), _LogTables(spark, data_dir)
+    return race_laps.combined_laps(t.laps(), g.details(), t.roster(), t.events(), g.drivers(), g.compounds())
+
+
+def overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who passed whom, on which lap and at which checkpoint."""
+    t = _RaceTables(spark, data_dir)
+    return race_laps.overtakes(results.checkpoint_times(t.docs), t.events())
+
+
+def stint_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of lap time with tire age, per stint and per account."""
+    g = _LogTables(spark, data_dir)
+    return race_laps.stint_pace(g.details(), g.drivers(), g.compounds())
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality figures per upload server."""
     d = tables.deliveries(spark, data_dir)
-    return quality.quality_report(ledger.current_exports(d), validate_race_json(spark, data_dir),
+    return quality.quality_report(ledger.current_exports(d), race_json.validate_race_json(tables.race_json(spark, data_dir), d),
                                   _LogTables(spark, data_dir).rejects(), ledger.race_pairing(d))
 
 
@@ -477,7 +508,8 @@ def driver_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap-time predictions from track, lap, tires, fuel, compound and damage."""
-    return models.lap_time_model(_LogTables(spark, data_dir).details(), _RaceTables(spark, data_dir).events())
+    g = _LogTables(spark, data_dir)
+    return models.lap_time_model(g.details(), _RaceTables(spark, data_dir).events(), g.compounds())
 
 
 def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,12 @@ def race_results(docs: DataFrame) -> DataFrame:
     )
 
 
-def fastest_laps(docs: DataFrame) -> DataFrame:
-    """The game's fastest-lap ranking, densely ranked by time within each race."""
-    exploded = docs.select("race_id", F.explode(D["raceStats"]["lapRanking"]["entries"]).alias("e"))
+def fastest_laps(docs: DataFrame, order: str | None = None) -> DataFrame:
+    """The game's fastest-lap ranking, densely ranked by time within each race.
+
+    ``order`` names a further column for each entry's place in the document.
+    """
+    exploded = docs.select("race_id", F.posexplode(D["raceStats"]["lapRanking"]["entries"]).alias("entry", "e"))
     e = F.col("e")
     by_time = Window.partitionBy("race_id").orderBy(e["time"].asc_nulls_last())
     return exploded.select(
@@ -91,6 +94,7 @@ def fastest_laps(docs: DataFrame) -> DataFrame:
         has_bit(e["cFlags"], 1).alias("had_collision"),
         has_bit(e["cFlags"], 2).alias("had_draft"),
         F.dense_rank().over(by_time).cast("long").alias("position"),
+        *([F.col("entry").alias(order)] if order else []),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import is_human, iso_utc_timestamp, strip_whitespace
+from pitwall.functions import is_human, iso_utc_timestamp, strip_whitespace, utc_date
 
 
 def humans(roster: DataFrame) -> DataFrame:
@@ -51,15 +51,15 @@ def driver_career(roster: DataFrame, race_results: DataFrame, events: DataFrame,
 def driver_name_history(roster: DataFrame, events: DataFrame) -> DataFrame:
     """Display names used by each account, first and last seen, and the current one."""
     h = humans(roster).join(race_starts(events), "race_id").filter(F.col("start").isNotNull())
-    h = h.select("steam_id", "name", "race_id", "start")
-    latest = h.groupBy("steam_id").agg(F.max(F.struct("start", "race_id")).alias("latest"))
-    named = h.filter(F.col("name").isNotNull()).join(latest, "steam_id")
-    return named.groupBy("steam_id", "name").agg(
+    # The races of a very active account are gone before its names meet in one task.
+    per_name = h.groupBy("steam_id", "name").agg(
         F.min("start").alias("first_seen"),
         F.max("start").alias("last_seen"),
         F.count_distinct("race_id").cast("long").alias("races"),
-        F.max(F.col("race_id") == F.col("latest.race_id")).alias("is_current"),
+        F.max(F.struct("start", "race_id")).alias("latest"),
     )
+    newest = F.max("latest").over(Window.partitionBy("steam_id"))
+    return per_name.withColumn("is_current", F.col("latest") == newest).filter(F.col("name").isNotNull()).drop("latest")
 
 
 def best_entries(roster: DataFrame, race_results: DataFrame) -> DataFrame:
@@ -114,15 +114,50 @@ def country_stats(roster: DataFrame, race_results: DataFrame) -> DataFrame:
     )
 
 
+def finishes_in_order(roster: DataFrame, race_results: DataFrame, events: DataFrame) -> DataFrame:
+    """Each human account's finishes numbered by start: steam_id, race_id, race_seq, finish_position.
+
+    Races are numbered within a day and the earlier days' counts added, so that one task never
+    holds all races of a very active account.
+    """
+    best = best_entries(roster, race_results).join(race_starts(events), "race_id").filter(F.col("start").isNotNull())
+    best = best.withColumn("day", utc_date("start"))
+    days = Window.partitionBy("steam_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = best.groupBy("steam_id", "day").agg(F.count("*").alias("n")).select(
+        "steam_id", "day", F.coalesce(F.sum("n").over(days), F.lit(0)).alias("before"))
+    in_day = F.row_number().over(Window.partitionBy("steam_id", "day").orderBy("start", "race_id"))
+    return best.withColumn("in_day", in_day).join(before, ["steam_id", "day"]).select(
+        "steam_id", "race_id", (F.col("before") + F.col("in_day")).alias("race_seq"),
+        (F.col("entry_order") + 1).cast("long").alias("finish_position"))
+
+
+def mean_of_recent(finishes: DataFrame, first: int, last: int, name: str, block: int = 1000) -> DataFrame:
+    """Add the mean finish over the account's races from ``first`` to ``last`` places away (0: this one).
+
+    Accounts are cut into blocks of races, and each block also gets the races that its first
+    rows look back on.
+    """
+    own = F.floor(F.col("race_seq") / block)
+    reached = F.floor((F.col("race_seq") - first) / block)
+    rows = finishes.withColumn("own", own).withColumn("block", F.explode(F.sequence(own, reached)))
+    around = Window.partitionBy("steam_id", "block").orderBy("race_seq").rowsBetween(first, last)
+    return rows.withColumn(name, F.avg("finish_position").over(around)).filter("block = own").drop("own", "block")
+
+
 def driver_form_rolling(roster: DataFrame, race_results: DataFrame, events: DataFrame) -> DataFrame:
     """Rolling mean finishing position over each human account's last five races."""
-    best = best_entries(roster, race_results).join(race_starts(events), "race_id").filter(F.col("start").isNotNull())
-    in_order = Window.partitionBy("steam_id").orderBy("start", "race_id")
-    last_five = in_order.rowsBetween(-4, 0)
-    finish = (F.col("entry_order") + 1).cast("long")
-    return best.select(
-        "steam_id", "race_id",
-        F.row_number().over(in_order).cast("long").alias("race_seq"),
-        finish.alias("finish_position"),
-        F.avg(finish).over(last_five).alias("rolling_avg"),
-    )
+    return mean_of_recent(finishes_in_order(roster, race_results, events), -4, 0, "rolling_avg")
+
+
+def driver_retention(roster: DataFrame, events: DataFrame) -> DataFrame:
+    """Of the human accounts that first raced in a month, how many race in each later month."""
+    months = humans(roster).join(race_starts(events), "race_id").filter(F.col("start").isNotNull()).select(
+        "steam_id", F.trunc(utc_date("start"), "month").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("steam_id"))
+    later = F.months_between("month", "cohort_month").cast("long")
+    active = months.withColumn("cohort_month", cohort).groupBy("cohort_month", later.alias("months_later")).agg(
+        F.count("*").alias("active"))
+    # Every account is active in its first month.
+    accounts = active.filter("months_later = 0").select("cohort_month", F.col("active").alias("accounts"))
+    return active.join(accounts, "cohort_month").select(
+        "cohort_month", "months_later", "accounts", "active", (F.col("active") / F.col("accounts")).alias("share"))

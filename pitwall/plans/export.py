@@ -81,6 +81,16 @@ def export_race_json(race_json: DataFrame, deliveries: DataFrame, out_dir: str,
     return json_counts(docs, read_latest(spark, out_dir, "lap_results"))
 
 
+def write_checks(checks: DataFrame, out_dir: str, version: str | None = None) -> DataFrame:
+    """Write file checks, and apart from them the files that failed; returns the written checks."""
+    spark, version = checks.sparkSession, version or new_version()
+    write_version(checks, out_dir, "checks", version)
+    written = read_latest(spark, out_dir, "checks")
+    write_version(written.filter("status <> 'ok'").select("delivery_id", "path", F.col("status").alias("reason")),
+                  out_dir, "quarantine", version)
+    return written
+
+
 def log_tables(classified: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
     """Lap details, roster, compounds and rejects of parsed log lines."""
     return {

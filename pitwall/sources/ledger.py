@@ -70,13 +70,21 @@ def distinct_deliveries(contents: DataFrame) -> DataFrame:
 def current_contents(contents: DataFrame, deliveries: DataFrame, kind: str) -> DataFrame:
     """The current version of each file of one kind (``json`` or ``log``), with its text.
 
+    Where ``contents`` says in ``listed_at`` where each row is stored, one row of each current
+    delivery is chosen from the small columns alone, and texts are joined to that choice without
+    being sorted or grouped. Other tables are collapsed by delivery after the join.
+
     Columns: race_id, path, delivery_id, server, landed_at, content.
     """
     current = current_exports(deliveries).filter(F.col("kind") == kind).select(
         "delivery_id", "race_id", "path", "server", "landed_at")
-    texts = distinct_deliveries(contents.select("delivery_id", "content"))
-    return texts.join(current, "delivery_id").select(
-        "race_id", "path", "delivery_id", "server", "landed_at", "content")
+    if "listed_at" in contents.columns:
+        listings = contents.groupBy("delivery_id").agg(F.min("listed_at").alias("listed_at"))
+        chosen = listings.join(current, "delivery_id").hint("shuffle_hash")
+        files = contents.select("delivery_id", "listed_at", "content").join(chosen, ["delivery_id", "listed_at"])
+    else:
+        files = distinct_deliveries(contents.select("delivery_id", "content").join(current, "delivery_id"))
+    return files.select("race_id", "path", "delivery_id", "server", "landed_at", "content")
 
 
 def redelivered_files(deliveries: DataFrame) -> DataFrame:

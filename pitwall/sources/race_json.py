@@ -76,8 +76,11 @@ def is_json_object(doc: Column, text: Column) -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``doc`` (typed struct) and ``is_object`` to rows that carry ``content``."""
-    parsed = files.withColumn("doc", parse_document(F.col("content")))
+    """Add ``doc`` (typed struct) and ``is_object`` to rows that carry ``content``.
+
+    The document comes out of a generator, as filters on it cannot move below one and parse again.
+    """
+    parsed = files.select("*", F.explode_outer(F.array(parse_document(F.col("content")))).alias("doc"))
     return parsed.withColumn("is_object", is_json_object(F.col("doc"), F.col("content")))
 
 
@@ -112,8 +115,7 @@ def validate_race_json(race_json: DataFrame, deliveries: DataFrame) -> DataFrame
     or raceStats.playerStats absent or not an array) or 'ok'; players is the roster length when
     ok.
     """
-    files = distinct_deliveries(race_json.select("delivery_id", "path", "content"))
-    parsed = parse_files(files)
+    parsed = parse_files(race_json.select("delivery_id", "path", "content"))
     doc = F.col("doc")
     has_fields = (_is_array_present(doc["players"])
                   & _is_array_present(doc["raceStats"]["raceRanking"]["entries"])
@@ -121,8 +123,8 @@ def validate_race_json(race_json: DataFrame, deliveries: DataFrame) -> DataFrame
     status = (F.when(~F.col("is_object"), "unparsable")
               .when(~has_fields, "missing_fields").otherwise("ok"))
     latest = latest_delivery_per_path(deliveries)
-    out = parsed.select("delivery_id", "path", status.alias("status"),
-                        F.size(doc["players"]).alias("n_players"))
+    out = distinct_deliveries(parsed.select("delivery_id", "path", status.alias("status"),
+                                            F.size(doc["players"]).alias("n_players")))
     out = out.join(latest, "path", "left")
     return out.select(
         "delivery_id", "path",

@@ -150,16 +150,20 @@ def log_drivers(classified: DataFrame) -> DataFrame:
     )
 
 
-def log_compounds(classified: DataFrame) -> DataFrame:
-    """Tire compounds per declared index; the last line for an index wins."""
+def log_compounds(classified: DataFrame, order: str | None = None) -> DataFrame:
+    """Tire compounds per declared index; the last line for an index wins.
+
+    ``order`` names a further column for the number of that line.
+    """
     df = _accepted(classified, TIRES).select(
         "race_id", "line_no",
         F.col("i0").alias("compound"),
         F.struct(token("toks", 1).alias("name"), F.col("d2").alias("max_wear"),
                  F.col("d3").alias("max_performance")).alias("c"),
     )
-    last = df.groupBy("race_id", "compound").agg(F.max_by("c", "line_no").alias("c"))
-    return last.select("race_id", "compound", "c.name", "c.max_wear", "c.max_performance")
+    last = df.groupBy("race_id", "compound").agg(F.max_by("c", "line_no").alias("c"), F.max("line_no").alias("line_no"))
+    return last.select("race_id", "compound", "c.name", "c.max_wear", "c.max_performance",
+                       *([F.col("line_no").alias(order)] if order else []))
 
 
 def log_max_fuel(classified: DataFrame) -> DataFrame:
