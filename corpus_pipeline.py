@@ -14,7 +14,7 @@ from pitwall.llm.host_rules import add_kept, add_measures
 from pitwall.llm.language_id import UNKNOWN, add_language, train_on_sample
 from pitwall.llm.packing import pack, token_pieces
 from pitwall.llm.simhash import add_fingerprint, group_near_duplicates
-from pitwall.llm.storage import documents, stored
+from pitwall.llm.storage import documents, stored, unused
 
 # A text whose most likely language has a lower mean probability is in none of them. Clean prose
 # of a few words already lies well above it.
@@ -29,14 +29,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     net = train_on_sample(docs, F.lit(True))
     if net is None:
         return docs
-    found = F.col("_language")
-    return add_language(docs, net, out="_language").where(
+    language = unused(docs, "_language")
+    found = F.col(language)
+    return add_language(docs, net, out=language).where(
         (found["lang"] != UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that pass the quality rules and whose source is not rejected."""
-    return add_kept(add_measures(docs, out="_quality"), "source", "_quality", "_kept").where("_kept").select(*docs.columns)
+    quality, kept = unused(docs, "_quality"), unused(docs, "_kept")
+    return add_kept(add_measures(docs, out=quality), "source", quality, kept).where(F.col(kept)).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import add_from_text, documents, stored
+from pitwall.llm.storage import add_from_text, documents, stored, unused
 
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -90,10 +90,11 @@ def add_kept(measured: DataFrame, host: str, quality: str = "quality", out: str
 
     ``measured`` comes from :func:`add_measures` and is read twice.
     """
-    flags = measured.select(host, F.col(quality)["failed"].alias("_failed"))
-    bad = host_verdicts(flags, host, "_failed").where("rejected").select(F.col("host").alias("_host"), F.lit(True).alias("_rejected"))
-    joined = measured.join(bad, F.col(host).eqNullSafe(F.col("_host")), "left")
-    return joined.withColumn(out, ~F.col(quality)["failed"] & F.col("_rejected").isNull()).drop("_host", "_rejected")
+    flags = measured.select(F.col(host).alias("host"), F.col(quality)["failed"].alias("failed"))
+    name, rejected = unused(measured, "_host"), unused(measured, "_rejected")
+    bad = host_verdicts(flags, "host", "failed").where("rejected").select(F.col("host").alias(name), F.lit(True).alias(rejected))
+    joined = measured.join(bad, F.col(host).eqNullSafe(F.col(name)), "left")
+    return joined.withColumn(out, ~F.col(quality)["failed"] & F.col(rejected).isNull()).drop(name, rejected)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

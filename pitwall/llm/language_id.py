@@ -159,7 +159,10 @@ def train(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int =
     target = np.searchsorted(languages, labels)[text]
     balance = len(target) / np.maximum(np.bincount(target, minlength=len(languages)), 1) / len(languages)
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    net = lambda: Network(Cell(*weights[:3]), Cell(*weights[3:6]), weights[6], languages)
+
+    def net() -> Network:
+        return Network(Cell(*weights[:3]), Cell(*weights[3:6]), weights[6], languages)
+
     for step in range(1, steps + 1 if len(languages) > 1 else 1):
         pick = rng.integers(0, len(rows), BATCH)
         slopes, _ = gradients(net(), rows[pick], target[pick], balance[target[pick]].astype(np.float32))

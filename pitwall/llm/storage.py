@@ -28,6 +28,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added as long as the table has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def hashed_share(key: str, rows: int, wanted: int) -> Column:
     """True for a share of the keys, by their hash, that holds ``wanted`` of ``rows`` rows several times over.
 
@@ -51,17 +59,19 @@ def number_rows(df: DataFrame, groups: list[str], order: list[str], out: str, bl
     block, and moved up by the number of rows in the group's earlier blocks. Rows that are equal
     in the order columns get neighbouring numbers. ``df`` is read twice.
     """
+    in_block, row, at, start = (unused(df, name) for name in ("_block", "_row", "_at", "_start"))
+    keys = {g: unused(df, f"_group_{g}") for g in groups}
     block = F.pmod(F.xxhash64(*order), F.lit(blocks)).cast("int")
-    counts = df.select(*groups, block.alias("_block")).groupBy(*groups, "_block").agg(F.count("*").alias("_rows"))
-    before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*[F.col(g).alias(f"_{g}") for g in groups], F.col("_block").alias("_at"),
-                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    own = Window.partitionBy(*groups, "_block").orderBy(*order)
-    rows = df.withColumn("_block", block).withColumn("_row", F.row_number().over(own) - 1)
-    same = F.col("_block") == F.col("_at")
-    for g in groups:
-        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
-    return rows.join(starts, same).select(*df.columns, (F.col("_start") + F.col("_row")).cast("long").alias(out))
+    counts = df.select(*[F.col(g).alias(k) for g, k in keys.items()], block.alias(at)).groupBy(*keys.values(), at).agg(
+        F.count("*").alias("_rows"))
+    before = Window.partitionBy(*keys.values()).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*keys.values(), at, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias(start))
+    own = Window.partitionBy(*groups, in_block).orderBy(*order)
+    rows = df.withColumn(in_block, block).withColumn(row, F.row_number().over(own) - 1)
+    same = F.col(in_block) == F.col(at)
+    for g, k in keys.items():
+        same = same & F.col(g).eqNullSafe(F.col(k))
+    return rows.join(starts, same).select(*df.columns, (F.col(start) + F.col(row)).cast("long").alias(out))
 
 
 def add_from_text(df: DataFrame, text: str, out: str, kind: str, make: Callable[[pa.Array], pa.Array]) -> DataFrame:

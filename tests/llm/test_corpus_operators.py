@@ -144,6 +144,19 @@ def test_nearest_vectors_of_odd_rows(spark):
     assert len(got) == 30 and hits >= 27 and got[(got.query_id == 0) & (got["rank"] == 1)].vec_id.item() == 303
 
 
+def test_columns_named_like_helpers_keep_their_values(spark):
+    # Made-up rows with columns that bear the names of working columns.
+    names = ["_language", "_quality", "_kept", "_host", "_rejected", "_block", "_row", "_at", "_start"]
+    words = " ".join(f"word{i}" for i in range(40))
+    rows = spark.createDataFrame([(i, words, "en", "web") for i in range(5)], "doc_id long, text string, lang string, source string")
+    rows = rows.select("*", *[F.lit(n).alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        assert sorted(stage(spark, rows, "").collect()) == sorted(rows.collect())
+    placed = sharding.shard_records(rows, "doc_id", [1.0])
+    assert sorted(placed.select(*rows.columns).collect()) == sorted(rows.collect())
+    assert sorted(r["slot"] for r in placed.collect()) == list(range(5))
+
+
 def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, docs):
     for rows in (docs, docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES:
