@@ -37,6 +37,11 @@ def json_tables(docs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The parsed files that are not one JSON object, with the reason."""
+    return parsed.filter(~F.col("is_object")).drop("doc", "is_object").withColumn("reason", F.lit("not one JSON object"))
+
+
 def json_counts(docs: DataFrame, lap_results: DataFrame) -> DataFrame:
     """Rows written per race and table (0 where a part of the document is absent)."""
     d = F.col("doc")
@@ -72,9 +77,7 @@ def export_race_json(race_json: DataFrame, deliveries: DataFrame, out_dir: str,
     parsed = shared(parse_files(files).select(
         "race_id", "path", "delivery_id", "server", "doc", "is_object").repartition("race_id"))
     docs = parsed.filter("is_object")
-    quarantine = parsed.filter(~F.col("is_object")).select(
-        "race_id", "path", "delivery_id", "server", F.lit("not one JSON object").alias("reason"))
-    write_version(quarantine, out_dir, "quarantine", version)
+    write_version(quarantined(parsed), out_dir, "quarantine", version)
     for name, df in json_tables(docs).items():
         write_version(df.sortWithinPartitions("race_id"), out_dir, name, version)
     parsed.unpersist()

@@ -63,7 +63,8 @@ def test_incremental_ingest_matches_batch_exports(spark, data_root):
     from pitwall import jobs
     from pitwall.sources import race_json as rj_source
     from pitwall.sources import tables
-    from pitwall.sources.versioned import read_latest
+    from pitwall.sources.ledger import current_contents
+    from pitwall.sources.versioned import read_published
 
     data_dir = os.path.join(data_root, "sf0.001")
     folder = tempfile.mkdtemp(prefix="pitwall-ingest-")
@@ -80,7 +81,10 @@ def test_incremental_ingest_matches_batch_exports(spark, data_root):
         k: v.json_delivery_id for k, v in final.items() if v.json_delivery_id is not None}
     assert {r.race_id: r.delivery_id for r in logs} == {
         k: v.log_delivery_id for k, v in final.items() if v.log_delivery_id is not None}
-    laps = read_latest(spark, out, "json_lap_results").drop("delivery_id")
+    laps = read_published(spark, out, "lap_results").drop("delivery_id")
+    parsed = rj_source.parse_files(current_contents(frames["race_json"], frames["deliveries"], "json"))
+    assert {r.path for r in read_published(spark, out, "quarantine").collect()} == {
+        r.path for r in parsed.filter("not is_object").collect()}
     expected = jobs.lap_results(spark, data_dir)
     assert laps.exceptAll(expected.select(*laps.columns)).count() == 0
     assert expected.select(*laps.columns).exceptAll(laps).count() == 0
