@@ -2,7 +2,8 @@
 
 A vector is represented by its nearest pivots in order. The index files every vector under each
 of them with its place in that order. A search adds up, over the query's own pivots, how far
-their places differ (footrule distance), and ranks the closest vectors by their true cosine.
+their places differ (footrule distance), and ranks vectors in that order by their true cosine, for
+as long as they are about as close as the nearest found.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ PIVOT_SAMPLE = 2048
 # Vectors in an index block, and queries searched there at once.
 INDEX_BLOCK = 20_000
 QUERY_BLOCK = 4_000
-# Candidates of each block that are ranked by cosine: a share of it, and a number at least.
+# Candidates that are ranked by cosine at once: a share of their block, and a number at least.
 RERANKED_SHARE = 0.03
 LEAST_RERANKED = 200
+# The ranking goes on until the best of such a part is this many times as far away (1 - cosine) as
+# the last of the nearest found. Near copies have almost the same pivot order, so all are ranked.
+REACH = 2.0
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,7 +61,7 @@ def search_block(query_pivots: np.ndarray, queries: np.ndarray, query_ids: np.nd
     filed = np.argsort(pivots.reshape(-1), kind="stable")
     starts = np.searchsorted(pivots.reshape(-1)[filed], np.arange(PIVOTS + 1))
     row, place = filed // places, (filed % places).astype(np.int64)
-    keep = min(total, max(LEAST_RERANKED, nearest + 1, int(total * RERANKED_SHARE)))
+    part = max(LEAST_RERANKED, nearest + 1, int(total * RERANKED_SHARE))
     found = []
     for own, query, query_id in zip(query_pivots, unit(queries), query_ids.tolist(), strict=True):
         # A pivot that only one of two vectors has counts as the place after its last.
@@ -66,12 +70,18 @@ def search_block(query_pivots: np.ndarray, queries: np.ndarray, query_ids: np.nd
             posting = slice(starts[pivot], starts[pivot + 1])
             there = place[posting]
             distance[row[posting]] += np.abs(there - at) + there + at - 2 * places
-        ranked = distance * total + np.arange(total)
-        near = np.sort(np.argpartition(ranked, keep - 1)[:keep])
-        near = near[ids[near] != query_id]
-        cosine = (vectors[near] * query).sum(axis=1)
-        for best in np.lexsort((ids[near], -cosine))[:nearest].tolist():
-            found.append((query_id, int(ids[near[best]]), float(cosine[best])))
+        ranked = np.argsort(distance * total + np.arange(total))
+        ranked = ranked[ids[ranked] != query_id]
+        near, cosine = ranked[:0], np.empty(0)
+        for start in range(0, len(ranked), part):
+            more = ranked[start:start + part]
+            closeness = (vectors[more] * query).sum(axis=1)
+            near, cosine = np.append(near, more), np.append(cosine, closeness)
+            best = np.lexsort((ids[near], -cosine))[:nearest]
+            near, cosine = near[best], cosine[best]
+            if 1 - closeness.max() > REACH * (1 - cosine[-1]):
+                break
+        found += [(query_id, int(i), float(c)) for i, c in zip(ids[near], cosine, strict=True)]
     return found
 
 

@@ -144,6 +144,17 @@ def test_nearest_vectors_of_odd_rows(spark):
     assert len(got) == 30 and hits >= 27 and got[(got.query_id == 0) & (got["rank"] == 1)].vec_id.item() == 303
 
 
+def test_nearest_vectors_within_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 16))
+    x[::3] = x[0] + 1e-3 * rng.normal(size=(1000, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_vectors(rows, F.col("vec_id") % 150 == 0).toPandas()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    hits = sum(len({*np.argsort(-np.where(np.arange(3000) == q, -9, x @ x[q]))[:5]} & {*got[got.query_id == q].vec_id}) for q in range(0, 3000, 150))
+    assert len(got) == 100 and hits >= 95
+
+
 def test_columns_named_like_helpers_keep_their_values(spark):
     # Made-up rows with columns that bear the names of working columns.
     names = ["_language", "_quality", "_kept", "_host", "_rejected", "_block", "_row", "_at", "_start"]
