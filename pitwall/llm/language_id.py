@@ -6,6 +6,7 @@ position of a text language probabilities; a text's are their mean over all its
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import add_from_text, documents, hashed_share
+from pitwall.llm.storage import add_from_text, documents, hashed_share, stored
 
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -22,8 +23,10 @@ PREDICTION = "struct<lang:string,score:double>"
 # The recurrence starts anew every WINDOW bytes, which bounds its memory; windows cover the whole text.
 WINDOW = 128
 HIDDEN = 8
-# Training reads at most this many texts, and this many bytes from a hashed place in each.
+# Training reads about this many texts, but so many of every language that has them, and this many
+# characters from a hashed place in each.
 SAMPLE_TEXTS = 4000
+LEAST_TEXTS = 20
 SAMPLE_BYTES = 4 * WINDOW
 STEPS = 250
 BATCH = 128
@@ -107,8 +110,8 @@ def probabilities(net: Network, texts: list[bytes], at_once: int = 2048) -> np.n
     return total / np.maximum([len(t) for t in texts], 1)[:, None]
 
 
-def gradients(net: Network, rows: np.ndarray, target: np.ndarray, weight: np.ndarray) -> tuple[list[np.ndarray], float]:
-    """Backpropagation through time of the weighted cross entropy at every position of full windows."""
+def gradients(net: Network, rows: np.ndarray, target: np.ndarray) -> tuple[list[np.ndarray], float]:
+    """Backpropagation through time of the cross entropy at every position of full windows."""
     trace = {}
     logits = np.repeat(net.bias[None], WINDOW * len(rows), 0).reshape(WINDOW, len(rows), -1)
     for name, cell, times in (("f", net.forward, range(WINDOW)), ("b", net.backward, range(WINDOW - 1, -1, -1))):
@@ -121,9 +124,9 @@ def gradients(net: Network, rows: np.ndarray, target: np.ndarray, weight: np.nda
     odds = np.exp(logits - logits.max(axis=2, keepdims=True))
     odds /= odds.sum(axis=2, keepdims=True)
     hit = odds[:, np.arange(len(rows)), target]
-    loss = float(-(np.log(hit + 1e-9) * weight).mean())
+    loss = float(-np.log(hit + 1e-9).mean())
     odds[:, np.arange(len(rows)), target] -= 1
-    error = (odds * (weight / (WINDOW * len(rows)))[None, :, None]).astype(np.float32)
+    error = (odds / (WINDOW * len(rows))).astype(np.float32)
     found = []
     for name, cell in (("f", net.forward), ("b", net.backward)):
         inputs, recurrent, out = (np.zeros_like(x) for x in cell)
@@ -146,26 +149,28 @@ def gradients(net: Network, rows: np.ndarray, target: np.ndarray, weight: np.nda
 
 
 def train(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int = 7) -> Network:
-    """Fit a network to labelled texts; every language weighs the same."""
+    """Fit a network to labelled texts; every language is drawn equally often.
+
+    A text shorter than a window is repeated to fill it.
+    """
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
     cells = [(rng.normal(0, 0.3, (256, 3 * HIDDEN)), rng.normal(0, HIDDEN**-0.5, (HIDDEN, 3 * HIDDEN)),
               rng.normal(0, 0.1, (HIDDEN, len(languages)))) for _ in range(2)]
     weights = [x.astype(np.float32) for cell in cells for x in cell] + [np.zeros(len(languages), np.float32)]
-    rows, length, text = windows_of(texts)
+    rows, length, text = windows_of([t if len(t) >= WINDOW else (t * WINDOW)[:WINDOW] for t in texts])
     rows, text = rows[length == WINDOW], text[length == WINDOW]
-    if not len(rows):  # only short texts: repeat each one to fill a window
-        rows, _, text = windows_of([(t * WINDOW)[:WINDOW] for t in texts])
     target = np.searchsorted(languages, labels)[text]
-    balance = len(target) / np.maximum(np.bincount(target, minlength=len(languages)), 1) / len(languages)
+    chance = 1 / np.bincount(target, minlength=len(languages))[target]
+    chance /= chance.sum()
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
 
     def net() -> Network:
         return Network(Cell(*weights[:3]), Cell(*weights[3:6]), weights[6], languages)
 
     for step in range(1, steps + 1 if len(languages) > 1 else 1):
-        pick = rng.integers(0, len(rows), BATCH)
-        slopes, _ = gradients(net(), rows[pick], target[pick], balance[target[pick]].astype(np.float32))
+        pick = rng.choice(len(rows), BATCH, p=chance)
+        slopes, _ = gradients(net(), rows[pick], target[pick])
         size = min(1.0, 1.0 / (np.sqrt(sum(float((g * g).sum()) for g in slopes)) + 1e-9))
         rate = 0.02 * (1 - step / (steps + 1))
         for weight, slope, (mean, square) in zip(weights, slopes, moments, strict=True):
@@ -176,16 +181,34 @@ def train(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int =
     return net()
 
 
+def texts_of_each(rows: list[int]) -> int:
+    """How many texts to take of each language at most, from the languages' numbers of rows.
+
+    What small languages leave of ``SAMPLE_TEXTS`` goes to the larger ones.
+    """
+    left, most = SAMPLE_TEXTS, LEAST_TEXTS
+    for place, count in enumerate(sorted(rows)):
+        most = max(LEAST_TEXTS, left // (len(rows) - place))
+        left -= min(count, most)
+    return most
+
+
 def train_on_sample(docs: DataFrame, allowed: Column, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Network | None:
-    """Train on at most ``SAMPLE_TEXTS`` of the labelled rows that ``allowed`` selects, those with the
-    smallest hashes of their key; None if there are none."""
+    """Train on a bounded number of texts of every language among the labelled rows that ``allowed``
+    selects, those with the smallest hashes of their key; None if there are none."""
     size = F.greatest(F.length(text) - SAMPLE_BYTES, F.lit(0)) + 1
     part = F.substring(F.col(text), F.pmod(F.xxhash64(key, F.lit(1)), size).cast("int") + 1, F.lit(SAMPLE_BYTES))
-    labelled = docs.where(allowed & F.col(lang).isNotNull())
-    labelled = labelled.where(hashed_share(key, labelled.count(), SAMPLE_TEXTS))
-    rows = labelled.where(F.col(text).rlike(r"\p{L}")).select(
-        F.xxhash64(key).alias("rank"), part.alias("text"), F.col(lang).alias("lang")
-    ).orderBy("rank", "text").limit(SAMPLE_TEXTS).collect()
+    labelled = docs.where(allowed & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(key).alias("key"), part.alias("text"), F.col(lang).alias("lang"))
+    counts = stored(labelled.groupBy("lang").agg(F.count("*").alias("rows")), "languages")
+    most = texts_of_each([r["rows"] for r in counts.select("rows").collect()])
+    drawn = labelled.join(F.broadcast(counts), "lang").where(hashed_share("key", F.col("rows"), most)).select(
+        F.xxhash64("key").alias("rank"), "text", "lang").collect()
+    taken, rows = Counter(), []
+    for row in sorted(drawn):
+        if taken[row["lang"]] < most:
+            taken[row["lang"]] += 1
+            rows.append(row)
     return train([r["text"].encode().lower() for r in rows], [r["lang"] for r in rows]) if rows else None
 
 

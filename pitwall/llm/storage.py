@@ -36,13 +36,13 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def hashed_share(key: str, rows: int, wanted: int) -> Column:
+def hashed_share(key: str, rows: int | Column, wanted: int) -> Column:
     """True for a share of the keys, by their hash, that holds ``wanted`` of ``rows`` rows several times over.
 
     An ordered limit gathers that many rows from every task; this filter keeps their sum bounded.
     """
-    share = min(1.0, 4 * wanted / max(rows, 1))
-    return F.pmod(F.xxhash64(key, F.lit("share")), F.lit(1 << 40)) < int(share * (1 << 40))
+    share = F.least(F.lit(1.0), F.lit(4.0 * wanted) / F.greatest(F.lit(rows), F.lit(1)))
+    return F.pmod(F.xxhash64(key, F.lit("share")), F.lit(1 << 40)) < share * (1 << 40)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

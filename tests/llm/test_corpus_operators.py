@@ -132,6 +132,17 @@ def test_language_of_held_out_texts():
     assert chances[:2].argmax(axis=1).tolist() == [0, 1] and not chances[2].any()
 
 
+def test_rare_languages_and_those_of_short_texts_are_learned(spark):
+    # Made-up texts: one language has nearly all rows, one has three, and one has only short texts.
+    rng = np.random.default_rng(6)
+    make = lambda letters, size: "".join(rng.choice(list(letters + " "), size)) + letters[0]
+    rows = [(i, make("abcde", 150), "common") for i in range(30000)]
+    rows += [(30000 + i, make("klmno", 150), "rare") for i in range(3)] + [(40000 + i, make("vwxyz", 30), "short") for i in range(40)]
+    net = language_id.train_on_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    chances = language_id.probabilities(net, [make(x, 60).encode() for x in ("abcde", "klmno", "vwxyz")])
+    assert [net.languages[i] for i in chances.argmax(axis=1)] == ["common", "rare", "short"]
+
+
 def test_nearest_vectors_of_odd_rows(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(300)]
