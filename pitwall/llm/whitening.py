@@ -144,6 +144,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, most: int = 32) -> D
     off = F.zip_with("x", F.lit([int(s) for s in fit.sums]).cast("array<long>"), lambda x, s: n * x - s)
     deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.lit([float(v / fit.total_variance) for v in fit.variances])
-    return add_whitened(whole, fit, "x", "whitened").select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+    # Taken before the rows multiply, so once a vector.
+    measured = whole.withColumn("deviation", deviation)
+    return add_whitened(measured, fit, "x", "whitened").select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(float(np.abs(left).max())).alias("identity_error"))
