@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.storage import documents, in_slices
+from pitwall.llm.storage import WordCache, documents, in_slices
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 NO_MERGE = np.iinfo(np.int32).max
@@ -48,7 +48,7 @@ def byte_letters() -> list[str]:
 class WordBpe:
     """Encoder and decoder of one vocabulary, with a bounded cache of encoded chunks."""
 
-    def __init__(self, path: str, cache_size: int = 300_000):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -76,8 +76,7 @@ class WordBpe:
         keys = left * self.size + right
         self.rank_at = np.argsort(keys).astype(np.int32)
         self.keys = keys[self.rank_at]
-        self.cache = {s: i.to_bytes(4, "little") for s, i in self.specials.items()}
-        self.cache_size = cache_size
+        self.cache = WordCache({s: i.to_bytes(4, "little") for s, i in self.specials.items()})
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of symbols, by binary search over the sorted pair keys."""
@@ -170,9 +169,8 @@ class WordBpe:
                 else:
                     split.append(CHUNKS.findall(part) if any(s in part for s in SEPARATORS) else part.split())
             split.append(None)
-        if len(self.cache) > self.cache_size:
-            self.cache = {s: i.to_bytes(4, "little") for s, i in self.specials.items()}
-        if new := list(set().union(*filter(None, split)).difference(self.cache)):
+        seen = set().union(*filter(None, split))
+        if new := list(seen.difference(self.cache)):
             self.learn(new)
         ids, out, start = self.cache.__getitem__, [], []
         for part in split:
@@ -181,6 +179,7 @@ class WordBpe:
                 start = []
             else:
                 start.append(b"".join(map(ids, part)))
+        self.cache.settle(seen, new)
         return out
 
     def decode(self, ids: bytes) -> str:

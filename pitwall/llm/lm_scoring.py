@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.bpe import byte_letters, vocabulary_path
 from pitwall.llm.lattice import Pieces, lattice
-from pitwall.llm.storage import documents, in_slices, stored
+from pitwall.llm.storage import WordCache, documents, in_slices, stored
 
 WORD_END = b" "
 PASSES = 4
@@ -155,13 +155,12 @@ def score_documents(docs: DataFrame, training: Column, vocabulary: str, key: str
 
     def score(batches):
         pieces, scores, common = shared.value
-        model, known = SubwordModel(pieces, scores), {}
+        model, known = SubwordModel(pieces, scores), WordCache()
         base = {w: math.log10(n + 1) - below for w, n in common.items()}
         for batch in in_slices(batches):
             split = [(t or b"").lower().split() for t in batch.column(1).to_pylist()]
-            if len(known) > 300_000:
-                known = {}
-            if fresh := sorted(set().union(*split).difference(known)):
+            found = set().union(*split)
+            if fresh := sorted(found.difference(known)):
                 known.update((w, math.log10(common[w] - DISCOUNT + new * 10**spelled) - total if w in common else spelled)
                              for w, spelled in zip(fresh, model(fresh).tolist(), strict=True))
             seen = [[w for w in own if w in common] for own in split]
@@ -174,6 +173,7 @@ def score_documents(docs: DataFrame, training: Column, vocabulary: str, key: str
                 pa.array(rare, pa.list_(pa.binary())),
                 pa.array([[known[w] for w in own] for own in rare], pa.list_(pa.float64())),
             ], ["key", "n_tokens", "n_known", "base", "own", "rare", "spelled"])
+            known.settle(found, fresh)
 
     rows = stored(docs.select("key", "text").mapInArrow(
         score, f"key {kind}, n_tokens long, n_known long, base double, own double, rare array<binary>, spelled array<double>"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,11 +45,55 @@ def hashed_share(key: str, rows: int | Column, wanted: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit("share")), F.lit(1 << 40)) < share * (1 << 40)
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into pieces of a bounded number of rows, so that memory stays bounded."""
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1000, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into pieces of few rows and bytes, so that memory stays bounded.
+
+    Only a single row may be larger than ``most_bytes``.
+    """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        waiting = [batch.slice(start, rows) for start in reversed(range(0, batch.num_rows, rows))]
+        while waiting:
+            part = waiting.pop()
+            if part.num_rows > 1 and part.nbytes > most_bytes:
+                half = part.num_rows // 2
+                waiting += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
+
+
+class WordCache(dict):
+    """What a worker has found out about words, in about ``most_bytes`` at most.
+
+    When it is full, it forgets all but the words that returned in the last slice of texts. Long
+    words seldom return, so they are only held for the slice they occur in.
+    """
+
+    LONGEST = 64
+    # An upper bound for strings with up to 4 bytes a letter and a value that grows like the word.
+    ENTRY_BYTES, LETTER_BYTES = 200, 8
+
+    def __init__(self, always: dict | None = None, most_bytes: int = 80 << 20):
+        super().__init__(always or {})
+        self.always, self.most_bytes, self.held = dict(self), most_bytes, 0
+
+    def size_of(self, lengths: list[int]) -> int:
+        return len(lengths) * self.ENTRY_BYTES + sum(lengths) * self.LETTER_BYTES
+
+    def settle(self, seen: set, new: Collection) -> None:
+        """Call at the end of a slice with its distinct words and those of them that were added."""
+        lengths = list(map(len, new))
+        if max(lengths, default=0) > self.LONGEST:
+            for word in [w for w in new if len(w) > self.LONGEST]:
+                del self[word]
+            lengths = [n for n in lengths if n <= self.LONGEST]
+        self.held += self.size_of(lengths)
+        if self.held > self.most_bytes:
+            kept = {w: self[w] for w in seen.difference(new)}
+            self.held = self.size_of(list(map(len, kept)))
+            if self.held > self.most_bytes / 2:
+                kept, self.held = {}, 0
+            self.clear()
+            self.update(self.always | kept)
 
 
 def number_rows(df: DataFrame, groups: list[str], order: list[str], out: str, blocks: int = 512) -> DataFrame:

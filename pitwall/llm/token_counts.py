@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.llm.lattice import Pieces, lattice
-from pitwall.llm.storage import add_from_text, documents
+from pitwall.llm.storage import WordCache, add_from_text, documents
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
@@ -40,14 +40,13 @@ def unigram_scores(path: str) -> list[tuple[str, float]]:
 class TokenCounter:
     """Counts the tokens of each word's most probable segmentation, with a bounded cache."""
 
-    def __init__(self, scores: list[tuple[str, float]], cache_size: int = 300_000):
+    def __init__(self, scores: list[tuple[str, float]]):
         known = {piece.encode(): score for piece, score in scores}
         unknown = min(known.values()) - UNKNOWN_PENALTY
         for byte in range(256):  # bytes of letters that no piece has
             known.setdefault(bytes([byte]), unknown)
         self.pieces, self.scores = Pieces(list(known)), np.array(list(known.values()))
-        self.cache: dict[bytes, int] = {}
-        self.cache_size = cache_size
+        self.cache = WordCache()
 
     def learn(self, words: list[bytes]) -> None:
         """Put the counts of distinct words in the cache."""
@@ -67,11 +66,12 @@ class TokenCounter:
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The tokens of each whole text; words end at ASCII white space, and null has none."""
         split = [(t or b"").split() for t in texts.to_pylist()]
-        if len(self.cache) > self.cache_size:
-            self.cache = {}
-        if new := list(set().union(*split).difference(self.cache)):
+        seen = set().union(*split)
+        if new := list(seen.difference(self.cache)):
             self.learn(new)
-        return pa.array([sum(map(self.cache.__getitem__, words)) for words in split], pa.int64())
+        counts = [sum(map(self.cache.__getitem__, words)) for words in split]
+        self.cache.settle(seen, new)
+        return pa.array(counts, pa.int64())
 
 
 @lru_cache(maxsize=2)

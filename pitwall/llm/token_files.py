@@ -7,12 +7,10 @@ documents' ids and lengths. The code lengths of the vocabulary lie in a second s
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.bpe import encoder, vocabulary_path
@@ -100,84 +98,91 @@ class Decoder:
         return out.T.reshape(-1)[:count]
 
 
-def id_blocks(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """Encoded documents in ascending order of id, gathered in blocks of about ``BLOCK_IDS`` ids.
+def encode_documents(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
+    """doc_id and ids of every document, an end id included, in as few bytes an id as the vocabulary allows.
 
-    ``part`` is the range of document ids that a block lies in, ``start`` its first id's place there.
+    Each task adds one row without ids, whose ``counts`` tell how often it met each id.
     """
-    tail = end_id.to_bytes(4, "little")
+    size = encoder(vocabulary).size
+    kind = id_type(size)
 
-    def gather(batches):
-        bpe, part = encoder(vocabulary), TaskContext.get().partitionId()
-        names, ids, start, total = [], [], 0, 0
+    def encode(batches):
+        bpe, total = encoder(vocabulary), np.zeros(size, np.int64)
+        tail = np.array([end_id], kind).tobytes()
+        for batch in in_slices(batches):
+            ids = [np.frombuffer(x, "<u4").astype(kind).tobytes() + tail for x in bpe.encode(batch.column(1).to_pylist())]
+            total += np.bincount(np.frombuffer(b"".join(ids), kind), minlength=size)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], ["doc_id", "ids", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total.tobytes()])], ["doc_id", "ids", "counts"])
 
-        def block():
-            return pa.RecordBatch.from_pylist([{
-                "part": part, "start": start, "docs": names, "lengths": [len(x) // 4 for x in ids], "ids": b"".join(ids),
-            }], pa.schema({"part": pa.int32(), "start": pa.int64(), "docs": pa.list_(pa.int64()),
-                           "lengths": pa.list_(pa.int64()), "ids": pa.binary()}))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        encode, "doc_id long, ids binary, counts binary")
 
-        for batch in in_slices(batches):
-            for name, own in zip(batch.column(0).to_pylist(), bpe.encode(batch.column(1).to_pylist()), strict=True):
-                names.append(name)
-                ids.append(own + tail)
-                total += len(own) // 4 + 1
-                if total - start >= BLOCK_IDS:
-                    yield block()
-                    names, ids, start = [], [], total
-        if names:
-            yield block()
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        gather, "part int, start long, docs array<long>, lengths array<long>, ids binary")
+def id_type(size: int) -> str:
+    return "<u2" if size <= 1 << 16 else "<u4"
 
 
-def count_ids(blocks: DataFrame, size: int) -> np.ndarray:
-    """How often each id occurs in all blocks; at most one row for each id reaches the driver."""
-    def count(batches):
+def count_ids(encoded: DataFrame, size: int) -> np.ndarray:
+    """How often each id occurs; at most one row for each id reaches the driver."""
+    def add(batches):
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=size)
+            for counts in batch.column(0):
+                total += np.frombuffer(counts.as_buffer(), np.int64)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
     counts = np.zeros(size, np.int64)
-    for row in blocks.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in encoded.where("counts is not null").select("counts").mapInArrow(add, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row["id"]] = row["n"]
     return counts
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
-    """Write the ids of all documents under ``path``, which must not exist: ``blocks`` and ``codes``.
+    """Write the ids of all documents under ``path``, which must not exist: ``blocks``, ``parts`` and ``codes``.
 
-    Documents lie in ascending order of id, rows with a null id first. ``start`` counts the ids
-    of all documents before a block.
+    Documents lie in ascending order of id, rows with a null id first, in blocks of about
+    ``BLOCK_IDS`` ids. A block's ``start`` counts the ids before it in its range of document ids
+    (``part``), and ``parts`` those of all earlier ranges.
     """
-    blocks = stored(id_blocks(docs, vocabulary, end_id), "token-ids")
-    lengths = code_lengths(count_ids(blocks, encoder(vocabulary).size))
+    spark = docs.sparkSession
+    encoded = stored(encode_documents(docs, vocabulary, end_id), "token-ids")
+    size = encoder(vocabulary).size
+    lengths, kind = code_lengths(count_ids(encoded, size)), id_type(size)
     codes = canonical_codes(lengths)
-    # One row for each range of document ids, so for each partition of the sort.
-    ranges = blocks.groupBy("part").agg(F.max(F.col("start") + F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    before, total = {}, 0
-    for row in sorted(ranges.collect()):
-        before[row["part"]] = total
-        total += row["n"]
 
     def pack(batches):
+        part = TaskContext.get().partitionId()
+        names, ids, start, total = [], [], 0, 0
+
+        def block():
+            packed, checkpoints = compress(np.frombuffer(b"".join(ids), kind), lengths, codes)
+            return pa.RecordBatch.from_pylist([{
+                "part": part, "start": start, "docs": names, "lengths": [len(x) // int(kind[-1]) for x in ids],
+                "checkpoints": checkpoints.tolist(), "packed": packed,
+            }], pa.schema({"part": pa.int32(), "start": pa.int64(), "docs": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
+                           "checkpoints": pa.list_(pa.int64()), "packed": pa.binary()}))
+
         for batch in batches:
-            for row in batch.to_pylist():
-                packed, checkpoints = compress(np.frombuffer(row["ids"], "<u4"), lengths, codes)
-                yield pa.RecordBatch.from_pylist([{
-                    "start": before[row["part"]] + row["start"], "docs": row["docs"], "lengths": row["lengths"],
-                    "checkpoints": checkpoints.tolist(), "packed": packed,
-                }], pa.schema({"start": pa.int64(), "docs": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
-                               "checkpoints": pa.list_(pa.int64()), "packed": pa.binary()}))
+            for name, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                names.append(name)
+                ids.append(own)
+                total += len(own) // int(kind[-1])
+                if total - start >= BLOCK_IDS:
+                    yield block()
+                    names, ids, start = [], [], total
+        if names:
+            yield block()
 
-    spark = docs.sparkSession
-    blocks.mapInArrow(pack, "start long, docs array<long>, lengths array<long>, checkpoints array<long>, packed binary"
-                      ).write.parquet(f"{path}/blocks")
+    encoded.where("ids is not null").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
+        pack, "part int, start long, docs array<long>, lengths array<long>, checkpoints array<long>, packed binary"
+    ).write.parquet(f"{path}/blocks")
+    # One row for each range of document ids, so for each partition of the sort.
+    own = F.col("start") + F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.max(own).alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")).write.parquet(f"{path}/parts")
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{path}/codes")
 
 
@@ -199,7 +204,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     pa.array([ids[4 * s:4 * e] for s, e in zip(starts, ends.tolist(), strict=True)], pa.binary()),
                 ], ["doc_id", "start", "ids"])
 
-    return spark.read.parquet(f"{path}/blocks").mapInArrow(unpack, "doc_id long, start long, ids binary")
+    blocks = spark.read.parquet(f"{path}/blocks").join(spark.read.parquet(f"{path}/parts"), "part")
+    return blocks.select((F.col("before") + F.col("start")).alias("start"), "docs", "lengths", "checkpoints", "packed").mapInArrow(unpack, "doc_id long, start long, ids binary")
 
 
 def token_file_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

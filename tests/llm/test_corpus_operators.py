@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pitwall.llm import bpe, host_rules, language_id, lm_scoring, neighbours, packing, sharding, simhash, token_counts, token_files
+from pitwall.llm import bpe, host_rules, language_id, lm_scoring, neighbours, packing, sharding, simhash, storage, token_counts, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
 # Made-up texts: null, empty, white space, repeats, ties, a very long word and special tokens.
@@ -79,7 +79,36 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     rows = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("start").collect()
     expected = sorted([*range(len(TEXTS)), 3])
     assert [r["doc_id"] for r in rows] == expected
-    assert [bytes(r["ids"]) for r in rows] == [x + b"\2\0\0\0" for x in bpe.WordBpe(path).encode([TEXTS[i] for i in expected])]
+    ids = [x + b"\2\0\0\0" for x in bpe.WordBpe(path).encode([TEXTS[i] for i in expected])]
+    assert [bytes(r["ids"]) for r in rows] == ids
+    assert [r["start"] for r in rows] == [sum(map(len, ids[:i])) // 4 for i in range(len(ids))]
+
+
+def test_token_files_of_an_empty_table(spark, docs, tmp_path):
+    token_files.write_token_files(docs.limit(0), str(tmp_path / "ids"), bpe.vocabulary_path())
+    assert token_files.read_token_files(spark, str(tmp_path / "ids")).count() == 0
+
+
+def test_caches_stay_small_on_unspaced_text():
+    # Made-up paragraphs without white space, and more different words than the cache may hold.
+    from tokenizers import Tokenizer
+
+    path = bpe.vocabulary_path()
+    rng, own, library = np.random.default_rng(9), bpe.WordBpe(path), Tokenizer.from_file(path)
+    own.cache.most_bytes = 1 << 20
+    for _ in range(4):
+        texts = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 300))) for _ in range(300)]
+        texts += [" ".join(map(str, rng.integers(0, 10**9, 500))) for _ in range(10)]
+        expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts)] == expected
+        assert own.cache.held <= 1 << 20 and max(map(len, own.cache)) <= own.cache.LONGEST
+
+
+def test_slices_are_bounded_in_rows_and_bytes():
+    batch = storage.pa.record_batch({"t": ["x" * n for n in (10, 5000, 10, 10, 900, 900)]})
+    parts = list(storage.in_slices([batch], rows=5, most_bytes=1000))
+    assert storage.pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert all(p.num_rows == 1 or p.nbytes <= 1000 for p in parts)
 
 
 def test_fingerprints_within_two_bits_share_a_key_and_link(spark):
