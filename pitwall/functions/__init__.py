@@ -4,6 +4,7 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 """
 
 from pitwall.functions.columns import (
+    SPACE,
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
     TICKS_PER_SECOND,
@@ -22,6 +23,7 @@ from pitwall.functions.columns import (
 )
 
 __all__ = [
+    "SPACE",
     "DECIMAL_PATTERN", "INTEGER_PATTERN", "TICKS_PER_SECOND", "ensure_array", "has_bit", "is_human",
     "iso_utc_timestamp", "parse_decimal", "parse_integer", "race_id_from_path", "seconds",
     "strip_whitespace", "token", "tokens", "utc_date",

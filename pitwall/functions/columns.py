@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Race clocks count ticks, 10,000 per second.
 TICKS_PER_SECOND = 10000.0
 
+# White space of any script, as Unicode has it, and the four ASCII separators.
+SPACE = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 # An integer token is an optional sign and digits only ("1.5" is not an integer).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A decimal token: optional sign, digits with an optional fraction, optional exponent.
@@ -33,13 +36,13 @@ def race_id_from_path(path) -> Column:
 
 
 def strip_whitespace(text) -> Column:
-    """Remove surrounding whitespace (spaces, tabs, carriage returns, ...)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    """Remove surrounding whitespace (spaces, tabs, carriage returns, no-break spaces, ...)."""
+    return F.regexp_replace(_col(text), rf"^[{SPACE}]+|[{SPACE}]+\z", "")
 
 
 def tokens(stripped) -> Column:
     """Split an already stripped line on runs of whitespace."""
-    return F.split(_col(stripped), r"\s+")
+    return F.split(_col(stripped), f"[{SPACE}]+")
 
 
 def token(toks, i: int) -> Column:

@@ -21,15 +21,16 @@ def _by_driver():
 def lap_ends(docs: DataFrame) -> DataFrame:
     """Finish-line crossings that end a lap, in ticks since the driver's first crossing.
 
-    elapsed = tick - the driver's first crossing in (lap, cp) order. Crossings at elapsed 0
-    are dropped; each remaining cp 0 crossing under lap n ends lap n - 1. Columns: race_id,
+    elapsed = tick - the driver's first timed crossing in (lap, cp) order. Crossings at elapsed 0
+    are dropped; each remaining cp 0 crossing under lap n ends lap n - 1, also one whose time is
+    missing: it gives a lap without times. Columns: race_id,
     driver_index, lap, elapsed, c_flag (flag of entry n, the next lap's), own_c_flag (entry
     n - 1's), start_position.
     """
     x = crossings(docs)
-    first_tick = F.min_by("tick", F.struct("lap", "cp")).over(_by_driver())
+    first_tick = F.min_by("tick", F.when(F.col("tick").isNotNull(), F.struct("lap", "cp"))).over(_by_driver())
     x = x.withColumn("elapsed", F.col("tick") - first_tick)
-    ends = x.filter((F.col("cp") == 0) & (F.col("elapsed") != 0))
+    ends = x.filter((F.col("cp") == 0) & ~F.col("elapsed").eqNullSafe(F.lit(0)))
     return ends.select(
         "race_id", "driver_index",
         (F.col("lap") - 1).alias("lap"),
@@ -54,7 +55,8 @@ def lap_results_ticks(docs: DataFrame) -> DataFrame:
     ranked = ends.select(
         "*",
         prev_elapsed.alias("prev_elapsed"),
-        F.dense_rank().over(at_lap).cast("long").alias("position_end"),
+        F.when(F.col("elapsed").isNotNull(), F.dense_rank().over(at_lap).cast("long")).alias("position_end"),
+        (F.row_number().over(in_order) == 1).alias("is_first"),
     )
     return ranked.select(
         "race_id", "driver_index", "lap",
@@ -62,7 +64,7 @@ def lap_results_ticks(docs: DataFrame) -> DataFrame:
         "c_flag", "own_c_flag",
         seconds("prev_elapsed").alias("time_start"),
         seconds("elapsed").alias("time_end"),
-        F.coalesce(F.lag("position_end").over(in_order), F.col("start_position")).alias("position_start"),
+        F.when(F.col("is_first"), F.col("start_position")).otherwise(F.lag("position_end").over(in_order)).alias("position_start"),
         "position_end",
         F.col("elapsed").alias("end_ticks"),
         (F.col("elapsed") - F.col("prev_elapsed")).alias("lap_ticks"),

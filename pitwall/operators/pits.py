@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.telemetry import lap_windows, start_grid
+from pitwall.operators.telemetry import is_boundary, lap_windows
 from pitwall.sources.race_log import PIT_IN, PIT_OUT
 
 OK, OPEN_LAP, LAP_ZERO = "ok", "open_lap", "lap_zero"
@@ -55,12 +55,6 @@ def pit_lap_assignment(events: DataFrame) -> DataFrame:
     return pit_assignments(events, lap_windows(events)).select(*PIT_ASSIGNMENT_COLUMNS)
 
 
-def _latest(kind: str):
-    is_kind = F.col("type") == kind
-    return F.max_by(F.when(is_kind, F.struct("tire_compound", *[c for c, _ in PIT_READINGS])),
-                    F.when(is_kind, F.struct("time", "seq")))
-
-
 LAP_DETAIL_COLUMNS = [
     "race_id", "driver_id", "lap", "time_start", "time_end", "tire_compound_start", "tire_compound_fitted",
     "tire_wear_start", "tire_wear_end", "tire_perc_start", "tire_perc_end", "fuel_used_start", "fuel_used_end",
@@ -76,31 +70,54 @@ def lap_details(events: DataFrame) -> DataFrame:
     Times stay in ticks except lap_time (seconds). fuel_used_start/end hold fuel *left*, as
     the established column names have it. position_end is a competition rank of time_end
     within the lap (1, 1, 3); position_start is the grid slot on lap 1, else the previous
-    row's position_end.
+    row's position_end. One grouping by lap counter holds all that a lap needs of the events, so
+    they are read once.
     """
-    windows = lap_windows(events)
-    ok = pit_assignments(events, windows).filter(F.col("status") == OK)
-    overrides = ok.groupBy("race_id", "driver_id", F.col("target_lap").alias("lap")).agg(
-        _latest(PIT_IN).alias("pin"), _latest(PIT_OUT).alias("pout"))
-    laps = windows.join(overrides, ["race_id", "driver_id", "lap"], "left").filter(F.col("time_end").isNotNull())
-    pin, pout = F.col("pin"), F.col("pout")
-    cols = {}
+    at = F.struct("time", "seq")
+    readings = [c for c, _ in PIT_READINGS]
+    pit = F.struct("time", "seq", "tire_compound", *readings)
+    counted = events.groupBy("race_id", "driver_id", "laps").agg(
+        F.max_by(pit, F.when(is_boundary(), at)).alias("start"),
+        F.collect_list(F.when(F.col("type") == PIT_IN, pit)).alias("ins"),
+        F.collect_list(F.when(F.col("type") == PIT_OUT, pit)).alias("outs"),
+        F.max(F.when(F.col("type") == "Start", F.col("seq") + 1)).alias("slot"))
+    by_driver = Window.partitionBy("race_id", "driver_id")
+    in_order = by_driver.orderBy("laps")
+
+    def of_counter(column: str, step: int):
+        """``column`` of the driver's row whose counter is ``step`` away, null if there is none."""
+        return F.when(F.lead("laps", step).over(in_order) == F.col("laps") + step, F.lead(column, step).over(in_order))
+
+    start = F.col("start")
+    counted = counted.select("*", of_counter("start", 1).alias("end"), F.max("slot").over(by_driver).alias("grid"))
+    later = F.struct(F.col("end.time"), F.col("end.seq")) > F.struct(start["time"], start["seq"])
+    end = F.when(start.isNotNull() & later, F.col("end"))
+
+    def latest(column: str, before_line: bool):
+        """The latest of a lap's pit events on one side of the finish line; none while the lap is open."""
+        near_end = lambda p: (F.col("end.time") - p["time"]) < (p["time"] - start["time"])
+        return F.array_max(F.filter(column, lambda p: near_end(p) if before_line else ~near_end(p)))
+
+    sides = counted.withColumn("end", end).select(
+        "*", latest("ins", True).alias("in_before"), latest("ins", False).alias("in_after"),
+        latest("outs", True).alias("out_before"), latest("outs", False).alias("out_after"))
+    # A stop after the line still ends the lap before; leaving the pits before the line starts the next one.
+    laps = sides.select(
+        "race_id", "driver_id", (F.col("laps") + 1).alias("lap"), "start", "end", "grid",
+        F.greatest("in_before", of_counter("in_after", 1)).alias("pin"),
+        F.greatest("out_after", of_counter("out_before", -1)).alias("pout"),
+    ).filter(F.col("end").isNotNull())
+    pin, pout, end = F.col("pin"), F.col("pout"), F.col("end")
+    cols = []
     for reading, stem in PIT_READINGS:
-        cols[stem + "_start"] = F.when(pout.isNotNull(), pout[reading]).otherwise(F.col(stem + "_start"))
-        cols[stem + "_end"] = F.when(pin.isNotNull(), pin[reading]).otherwise(F.col(stem + "_end"))
+        stem = "fuel_used" if stem == "fuel" else stem
+        cols += [F.when(pout.isNotNull(), pout[reading]).otherwise(start[reading]).alias(stem + "_start"),
+                 F.when(pin.isNotNull(), pin[reading]).otherwise(end[reading]).alias(stem + "_end")]
     laps = laps.select(
-        "race_id", "driver_id", "lap", "time_start", "time_end",
-        F.col("tire_compound").alias("tire_compound_start"),
-        F.when(pout.isNotNull(), pout["tire_compound"]).otherwise(F.col("tire_compound")).alias("tire_compound_fitted"),
-        cols["tire_wear_start"].alias("tire_wear_start"), cols["tire_wear_end"].alias("tire_wear_end"),
-        cols["tire_perc_start"].alias("tire_perc_start"), cols["tire_perc_end"].alias("tire_perc_end"),
-        cols["fuel_start"].alias("fuel_used_start"), cols["fuel_end"].alias("fuel_used_end"),
-        cols["fuel_perc_start"].alias("fuel_perc_start"), cols["fuel_perc_end"].alias("fuel_perc_end"),
-        cols["hit_points_start"].alias("hit_points_start"), cols["hit_points_end"].alias("hit_points_end"),
-        pin.isNotNull().alias("is_inlap"), pout.isNotNull().alias("is_outlap"),
-    )
-    grid = start_grid(events).withColumnRenamed("start_position", "grid")
-    laps = laps.join(grid, ["race_id", "driver_id"], "left")
+        "race_id", "driver_id", "lap", "grid", start["time"].alias("time_start"), end["time"].alias("time_end"),
+        start["tire_compound"].alias("tire_compound_start"),
+        F.when(pout.isNotNull(), pout["tire_compound"]).otherwise(start["tire_compound"]).alias("tire_compound_fitted"),
+        *cols, pin.isNotNull().alias("is_inlap"), pout.isNotNull().alias("is_outlap"))
     at_lap = Window.partitionBy("race_id", "lap").orderBy("time_end")
     in_order = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     laps = laps.withColumn("position_end", F.rank().over(at_lap).cast("long"))

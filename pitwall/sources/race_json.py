@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions import parse_integer
 from pitwall.sources.ledger import current_contents, distinct_deliveries, latest_delivery_per_path
 
 L, S, B = T.LongType(), T.StringType(), T.BooleanType()
@@ -55,9 +56,35 @@ def without_bom(text: Column) -> Column:
     return F.regexp_replace(text, "^\ufeff", "")
 
 
+def _elements_as_text(kind: T.DataType) -> T.DataType:
+    """The same type, with the elements of all arrays as JSON text."""
+    if isinstance(kind, T.StructType):
+        return _struct(*[(f.name, _elements_as_text(f.dataType)) for f in kind])
+    return T.ArrayType(S) if isinstance(kind, T.ArrayType) else kind
+
+
+def _elements_typed(c: Column, kind: T.DataType) -> Column:
+    """Read the elements that ``_elements_as_text`` left as text, each by itself."""
+    if isinstance(kind, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*[_elements_typed(c[f.name], f.dataType).alias(f.name) for f in kind]))
+    if not isinstance(kind, T.ArrayType) or kind.elementType == S:
+        return c
+    inner = kind.elementType
+    if inner == L:
+        return F.transform(c, parse_integer)
+    return F.transform(c, lambda e: _elements_typed(F.from_json(e, _elements_as_text(inner)), inner))
+
+
 def parse_document(text: Column) -> Column:
-    """The document as a typed struct (see RACE_DOC_SCHEMA)."""
-    return F.from_json(without_bom(text), RACE_DOC_SCHEMA, _PARSE_OPTIONS)
+    """The document as a typed struct (see RACE_DOC_SCHEMA).
+
+    The parser drops a whole array for one element of another type. Documents that it flags are
+    therefore read again element by element; an element of another type is null and keeps its place.
+    """
+    plain = without_bom(text)
+    doc = F.from_json(plain, RACE_DOC_SCHEMA, _PARSE_OPTIONS)
+    again = F.from_json(plain, _elements_as_text(RACE_DOC_SCHEMA), _PARSE_OPTIONS)
+    return F.when(doc[CORRUPT].isNull(), doc).otherwise(_elements_typed(again, RACE_DOC_SCHEMA))
 
 
 def is_json_object(doc: Column, text: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import parse_decimal, parse_integer, strip_whitespace, token, tokens
+from pitwall.functions import SPACE, parse_decimal, parse_integer, strip_whitespace, token, tokens
 from pitwall.sources.ledger import current_contents
 
 PLAYERS, TIRES, EVENTS, MAX_FUEL = "players", "tires", "events", "max_fuel"
@@ -137,8 +137,9 @@ def log_drivers(classified: DataFrame) -> DataFrame:
     df = _accepted(classified, PLAYERS)
     tok4 = token("toks", 3)
     tagged = tok4.startswith("[")
-    after_tok4 = F.regexp_extract("text", r"(?s)^\S+\s+\S+\s+\S+\s+\S+\s+(.*)$", 1)
-    after_tok3 = F.regexp_extract("text", r"(?s)^\S+\s+\S+\s+\S+\s+(.*)$", 1)
+    word = f"[^{SPACE}]+[{SPACE}]+"
+    after_tok4 = F.regexp_extract("text", f"(?s)^(?:{word}){{4}}(.*)$", 1)
+    after_tok3 = F.regexp_extract("text", f"(?s)^(?:{word}){{3}}(.*)$", 1)
     full = strip_whitespace(F.regexp_replace(after_tok3, r"^\[[^\]]*\]", ""))
     return df.select(
         "race_id", "line_no",

@@ -97,3 +97,31 @@ def test_current_version_wins(spark):
     rj = rj.unionByName(rj.filter(F.col("delivery_id") == 2))  # a repeated listing
     ev = results.event_summary(race_json.race_docs(rj, dl)).collect()
     assert [(r.race_id, r.track_name) for r in ev] == [(RACE, "Test Ring 2")]
+
+
+def test_an_element_of_another_type_keeps_its_place_and_its_neighbours(spark):
+    # Made-up damage: numbers, text and null among the objects of each array.
+    race = json.loads(GOLDEN_JSON)
+    stats = race["raceStats"]
+    race["players"].insert(1, 5)
+    stats["raceRanking"]["entries"].append("x")
+    stats["lapRanking"]["entries"].insert(0, None)
+    stats["checkpoints"]["sectorToCheckpoint"] = ["none", 1, {"a": 2}]
+    stats["playerStats"][0]["checkpointTimes"].append(7)
+    rj, _, dl = landing_tables(spark, [(PATH, json.dumps(race), 0)])
+    docs = race_json.race_docs(rj, dl)
+    assert [r.name for r in results.driver_roster(docs).orderBy("driver_index").collect()] == ["Ada Lane", None, "Bo Reyes", "Cy"]
+    assert [r.driver_index for r in results.race_results(docs).orderBy("entry_order").collect()] == [1, 0, 2, None]
+    assert results.fastest_laps(docs).count() == 4
+    assert {r.cp for r in results.checkpoint_times(docs).where("is_sector").collect()} == {1}
+    assert laps.lap_results(docs).where("driver_index = 0").count() == 2
+    assert [r.status for r in race_json.validate_race_json(rj, dl).collect()] == ["ok"]
+
+
+def test_a_crossing_without_a_time_gives_a_lap_without_times(spark):
+    race = json.loads(GOLDEN_JSON)
+    race["raceStats"]["playerStats"][0]["checkpointTimes"][1]["times"][0] = None
+    rj, _, dl = landing_tables(spark, [(PATH, json.dumps(race), 0)])
+    got = laps.lap_results(race_json.race_docs(rj, dl)).where("driver_index = 0").orderBy("lap").collect()
+    assert [(r.lap, r.lap_time, r.time_start, r.time_end, r.position_start, r.position_end) for r in got] == [
+        (1, None, 0.0, None, 2, None), (2, None, None, 119.0, None, 2)]

@@ -103,3 +103,20 @@ def test_log_lines_numbering(spark):
     assert [(r.race_id, r.line_no, r.line) for r in lines] == [
         ("r/a", 1, "x"), ("r/a", 2, ""), ("r/a", 3, "y"), ("r/b", 1, "only")]
 
+
+
+def test_white_space_of_any_script_separates_tokens(spark):
+    # Made-up lines with a no-break space after the id and an ideographic one at the end of a name.
+    log = "PlayerCount 1\n0 1001 0 Ada　\n 1 1002 0 [X] Bo Li　\nEvents\n5 Start 0 0 1 0 0 1\n"
+    classified, events = parse(spark, [log])
+    rows = race_log.log_drivers(classified).orderBy("driver_id").collect()
+    assert [(r.steam_id, r.team, r.name, r.full_name) for r in rows] == [("1001", "", "Ada", "Ada"), ("1002", "[X]", "Bo Li", "Bo Li")]
+    assert events.count() == 1 and race_log.log_rejects(classified).count() == 0
+
+
+def test_lap_details_split_the_lines_once(spark):
+    _, rl, dl = landing_tables(spark, [(PATH, GOLDEN_LOG, 0)])
+    lines = race_log.log_lines(race_log.log_files(rl, dl))
+    details = pits.lap_details(race_log.telemetry_events(race_log.classify_lines(lines)))
+    plan = details._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode(") == 1
