@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.session import work_dir
 
-from pitwall.operators import laps, pits, results, telemetry
-from pitwall.plans import careers, export, models, quality, race_laps, standings, tires, tracks
+from pitwall.operators import car_state, laps, pits, results, telemetry
+from pitwall.plans import careers, export, models, quality, race_laps, ratings, standings, tires, tracks
 from pitwall.sources import ledger, race_json, race_log, tables
 from pitwall.streaming import pipelines
 
@@ -175,6 +175,16 @@ def pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return pits.pit_stops(_events(spark, data_dir))
 
 
+def overlapping_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pit stops of one race that overlapped in time."""
+    return car_state.overlapping_pit_stops(pits.pit_stops(_events(spark, data_dir)))
+
+
+def checkpoint_car_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuel, tires and damage of each car at every checkpoint crossing."""
+    return car_state.checkpoint_car_state(_docs(spark, data_dir), _events(spark, data_dir))
+
+
 def stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stints between pit stops per driver."""
     return pits.stint_summary(pits.lap_details(_events(spark, data_dir)))
@@ -286,6 +296,21 @@ def driver_form_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.driver_form_rolling(t.roster(), t.results(), t.events())
 
 
+def playing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how much each human account plays at a time."""
+    t = _RaceTables(spark, data_dir)
+    return careers.playing_sessions(t.roster(), t.results(), t.events())
+
+
+def driver_rating_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Skill rating of every human account after each day it raced on.
+
+    A ``state_dir`` that is used again keeps the days rated before.
+    """
+    t = _RaceTables(spark, data_dir)
+    return ratings.driver_rating_history(t.roster(), t.results(), t.events(), state_dir or work_dir(spark, "ratings"))
+
+
 def driver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts of human accounts and how many still race in later months."""
     t = _RaceTables(spark, data_dir)

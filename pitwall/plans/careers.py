@@ -161,3 +161,24 @@ def driver_retention(roster: DataFrame, events: DataFrame) -> DataFrame:
     accounts = active.filter("months_later = 0").select("cohort_month", F.col("active").alias("accounts"))
     return active.join(accounts, "cohort_month").select(
         "cohort_month", "months_later", "accounts", "active", (F.col("active") / F.col("accounts")).alias("share"))
+
+
+# Sessions whose races lie exactly this far apart are merged, so it is just under three hours.
+SESSION_GAP = "2 hours 59 minutes 59 seconds 999999 microseconds"
+
+
+def playing_sessions(roster: DataFrame, race_results: DataFrame, events: DataFrame) -> DataFrame:
+    """Each human account's races in playing sessions: races that start less than three hours apart.
+
+    Laps and race time are those of the account's best entry in each race.
+    """
+    listed = humans(roster).select("race_id", "driver_index", "steam_id")
+    best = listed.join(race_results, ["race_id", "driver_index"], "left").groupBy("race_id", "steam_id").agg(
+        F.min_by(F.struct("laps_completed", "finish_time"), "entry_order").alias("entry"))
+    races = best.join(events.select("race_id", "track_guid", iso_utc_timestamp("utc_start_time").alias("start")), "race_id").where(
+        "start is not null")
+    sessions = races.groupBy("steam_id", F.session_window("start", SESSION_GAP).alias("session")).agg(
+        F.min("start").alias("session_start"), F.max("start").alias("last_start"), F.count("*").alias("races"),
+        F.count_distinct("track_guid").alias("tracks"), F.coalesce(F.sum("entry.laps_completed"), F.lit(0)).alias("laps"),
+        F.coalesce(F.sum("entry.finish_time"), F.lit(0.0)).alias("race_time"))
+    return sessions.drop("session")
