@@ -90,6 +90,34 @@ def test_incremental_ingest_matches_batch_exports(spark, data_root):
     assert expected.select(*laps.columns).exceptAll(laps).count() == 0
 
 
+def test_a_changed_race_rewrites_its_bucket_only(spark):
+    from pitwall.sources.versioned import batch_number, bucket_of, committed_batches, published, read_published
+    from pitwall.streaming.store import Processor, VersionStore, run_stream
+
+    corrected = GOLDEN_LOG.replace("1220000 Finished 0", "1230000 Finished 0")
+    history = [(f"e/race_{i}.details.log", GOLDEN_LOG, i) for i in range(8)]
+    history += [("e/race_3.details.log", corrected, 50), ("e/race_5.details.log", None, 60), ("e/race_3.details.log", GOLDEN_LOG, 70)]
+    _, rl, dl = landing_tables(spark, history)
+    folder, state, out = (tempfile.mkdtemp(prefix="pitwall-buckets-") for _ in range(3))
+    store = VersionStore(spark, state, {"log": Processor(pipelines._log_events, pipelines._log_laps)})
+    slots = {r["i"]: r["b"] for r in spark.range(8).selectExpr("id i", "concat('e/race_', id) race_id").withColumn("b", bucket_of("race_id", 16)).collect()}
+    rewritten, sets = [], []
+    # The last file's content lands before its ledger row does, and the store is compacted in between.
+    for ledger, files in (((0, 8), (0, 8)), ((8, 9), (8, 9)), ((9, 10), (9, 11)), ((10, 11), None), (None, None)):
+        for name, df, part in (("deliveries", dl, ledger), ("race_log", rl, files)):
+            if part:
+                _write_parts([(name, df.where(f"delivery_id > {part[0]} and delivery_id <= {part[1]}"))], folder)
+        run_stream(pipelines.landing_events(spark, folder, ("log",)), store, f"{state}/_checkpoint")
+        rewritten.append(store.publish(spark, out))
+        sets.append(sorted((r.race_id, r.lap, r.driver_id, r.lap_time) for r in read_published(spark, out, "laps").collect()))
+        assert store.compact(spark, most_batches=1) == (len(rewritten) in (2, 3, 4))
+    assert rewritten == [list(range(16)), [slots[3]], sorted({slots[3], slots[5]}), [slots[3]], []]
+    assert len(sets[0]) == len(sets[1]) == 40 and sets[0] != sets[1] and sets[2] == [r for r in sets[1] if r[0] != "e/race_5"]
+    assert sets[4] == sets[3] == [r for r in sets[0] if r[0] != "e/race_5"]
+    assert len(set(published(spark, out).versions.values())) == 3
+    assert [batch_number(p) for p in committed_batches(spark, state, "laps")] == [3]
+
+
 def test_live_standings_stream_equals_batch(spark, data_root):
     from pitwall import jobs
     from pitwall.operators import telemetry
