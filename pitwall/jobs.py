@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.session import work_dir
 
 from pitwall.operators import car_state, laps, pits, results, telemetry
-from pitwall.plans import careers, export, models, quality, race_laps, ratings, standings, tires, tracks
-from pitwall.sources import ledger, race_json, race_log, tables
+from pitwall.plans import careers, corrections, export, models, quality, race_laps, ratings, standings, tires, tracks
+from pitwall.plans import result_sheets as sheets
+from pitwall.plans import track_activity as track_days
+from pitwall.sources import ledger, race_json, race_log, tables, versioned
 from pitwall.streaming import pipelines
 
 
@@ -311,6 +313,12 @@ def driver_rating_history(spark: SparkSession, data_dir: str, state_dir: str | N
     return ratings.driver_rating_history(t.roster(), t.results(), t.events(), state_dir or work_dir(spark, "ratings"))
 
 
+def driver_rating_elo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill rating of every human account after its last race, rated race by race."""
+    t = _RaceTables(spark, data_dir)
+    return ratings.driver_ratings(t.roster(), t.results(), t.events())
+
+
 def driver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts of human accounts and how many still race in later months."""
     t = _RaceTables(spark, data_dir)
@@ -340,6 +348,12 @@ def track_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.track_catalog(_RaceTables(spark, data_dir).events())
 
 
+def track_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps, drivers and lap times of every track over the four weeks up to each day."""
+    t = _RaceTables(spark, data_dir)
+    return track_days.track_activity(t.laps(), t.roster(), t.events(), work_dir(spark, "track-days"))
+
+
 def race_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Races, tracks and participants per UTC day and event type."""
     return tracks.race_calendar(_RaceTables(spark, data_dir).events())
@@ -444,6 +458,12 @@ def pit_lane_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return tires.pit_lane_loss(_LogTables(spark, data_dir).details(), _RaceTables(spark, data_dir).events())
 
 
+def pit_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which order of tire compounds brings drivers home fastest, per track and race distance."""
+    g, t = _LogTables(spark, data_dir), _RaceTables(spark, data_dir)
+    return tires.pit_strategies(t.results(), t.events(), pits.stint_summary(g.details()), g.compounds())
+
+
 # --- cross-checks and quality --------------------------------------------------------------
 
 def race_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,6 +510,24 @@ def log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return export.export_race_log(tables.race_log(spark, data_dir), tables.deliveries(spark, data_dir), out_dir)
 
 
+def result_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one CSV result sheet for each race to a new folder; returns their rows."""
+    t, deliveries = _RaceTables(spark, data_dir), tables.deliveries(spark, data_dir)
+    logs = ledger.current_exports(deliveries).where("kind = 'log'").select("race_id")
+    rows = sheets.result_sheets(t.results(), t.roster(), t.laps(), pits.pit_stops(_events(spark, data_dir)), logs)
+    version, out_dir = versioned.new_version(), out_dir or work_dir(spark, "result-sheets")
+    versioned.write_version(rows, out_dir, "rows", version)
+    rows = versioned.read_latest(spark, out_dir, "rows")
+    sheets.write_sheets(rows, f"{out_dir}/sheets/v={version}")
+    return rows
+
+
+def lap_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Laps that corrected re-exports added, removed or altered."""
+    return corrections.lap_corrections(tables.race_json(spark, data_dir), tables.race_log(spark, data_dir),
+                                       tables.deliveries(spark, data_dir), out_dir or work_dir(spark, "lap-corrections"))
+
+
 # --- streaming and incremental -------------------------------------------------------------
 
 def race_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,6 +548,11 @@ def server_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.server_activity_stream(spark, data_dir, state)
 
 
+def missing_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger; races whose second file had not landed a day after the first."""
+    return pipelines.missing_file_alerts(spark, data_dir, work_dir(spark, "missing-files"))
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incremental export run over everything that has landed."""
     state, out = work_dir(spark, "ingest-state"), work_dir(spark, "ingest-out")

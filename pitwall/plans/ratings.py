@@ -26,10 +26,10 @@ HISTORY_SCHEMA = "steam_id string, day date, races long, rating_before double, r
 
 
 def ranked_humans(roster: DataFrame, race_results: DataFrame, events: DataFrame) -> DataFrame:
-    """race_id, day, steam_id and best entry_order of every human in races with two or more of them."""
+    """race_id, start, day, steam_id and best entry_order of every human in races with two or more of them."""
     entries = humans(roster).join(race_results, ["race_id", "driver_index"]).groupBy("race_id", "steam_id").agg(
         F.min("entry_order").alias("entry_order"))
-    days = race_starts(events).where("start is not null").select("race_id", utc_date("start").alias("day"))
+    days = race_starts(events).where("start is not null").withColumn("day", utc_date("start"))
     return entries.join(days, "race_id").withColumn("n", F.count("*").over(Window.partitionBy("race_id"))).where("n > 1")
 
 
@@ -47,21 +47,25 @@ def race_changes(rated: DataFrame) -> DataFrame:
 
 
 def rate_period(entries: DataFrame, start: DataFrame) -> DataFrame:
-    """History rows of all days in ``entries``; ``start`` has each earlier account's steam_id and rating."""
+    """steam_id, step, races, rating_before and rating of every step that an account raced in.
+
+    ``step`` orders the races in ``entries``: ratings only change between steps. ``start`` has each
+    earlier account's steam_id and rating.
+    """
     entries = materialize(entries)
-    days = entries.groupBy("steam_id", "day").agg(F.count("*").alias("races")).join(start, "steam_id", "left")
-    days = materialize(days.withColumn("first", F.coalesce("rating", F.lit(FIRST_RATING))).drop("rating"))
-    so_far = Window.partitionBy("steam_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    found = days.select("*", F.col("first").alias("before"), F.col("first").alias("rating"))
+    steps = entries.groupBy("steam_id", "step").agg(F.count("*").alias("races")).join(start, "steam_id", "left")
+    steps = materialize(steps.withColumn("first", F.coalesce("rating", F.lit(FIRST_RATING))).drop("rating"))
+    so_far = Window.partitionBy("steam_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    found = steps.select("*", F.col("first").alias("before"), F.col("first").alias("rating"))
     while True:
-        rated = race_changes(entries.join(found.select("steam_id", "day", "before"), ["steam_id", "day"]))
-        moved = rated.groupBy("steam_id", "day").agg(F.avg("change").alias("change"))
+        rated = race_changes(entries.join(found.select("steam_id", "step", "before"), ["steam_id", "step"]))
+        moved = rated.groupBy("steam_id", "step").agg(F.avg("change").alias("change"))
         after = F.col("first") + F.sum("change").over(so_far)
-        new = found.select(*days.columns, F.col("before").alias("last")).join(moved, ["steam_id", "day"]).withColumn("rating", after)
-        new = new.withColumn("before", F.lag("rating", 1).over(Window.partitionBy("steam_id").orderBy("day")))
+        new = found.select(*steps.columns, F.col("before").alias("last")).join(moved, ["steam_id", "step"]).withColumn("rating", after)
+        new = new.withColumn("before", F.lag("rating", 1).over(Window.partitionBy("steam_id").orderBy("step")))
         found = materialize(new.withColumn("before", F.coalesce("before", "first")))
         if (found.agg(F.max(F.abs(F.col("before") - F.col("last")))).first()[0] or 0.0) <= SETTLED:
-            return found.select("steam_id", "day", "races", F.col("before").alias("rating_before"), "rating")
+            return found.select("steam_id", "step", "races", F.col("before").alias("rating_before"), "rating")
 
 
 def driver_rating_history(roster: DataFrame, race_results: DataFrame, events: DataFrame, state_dir: str,
@@ -85,6 +89,19 @@ def driver_rating_history(roster: DataFrame, race_results: DataFrame, events: Da
             end = min(at + days_at_once - 1, span["last"])
             history = read_batches(spark, state_dir, HISTORY, HISTORY_SCHEMA)
             start = history.groupBy("steam_id").agg(F.max_by("rating", "day").alias("rating"))
-            write_batch(rate_period(entries.where(number.between(at, end)), start), state_dir, HISTORY, end)
+            period = entries.where(number.between(at, end)).withColumn("step", F.col("day"))
+            write_batch(rate_period(period, start).withColumnRenamed("step", "day"), state_dir, HISTORY, end)
             at = end + 1
     return read_batches(spark, state_dir, HISTORY, HISTORY_SCHEMA)
+
+
+def driver_ratings(roster: DataFrame, race_results: DataFrame, events: DataFrame) -> DataFrame:
+    """Rating of every human account after its last race, rated race by race in order of their starts.
+
+    Also rated_races and peak, the highest rating the account had, its first one included.
+    """
+    entries = ranked_humans(roster, race_results, events).withColumn("step", F.struct("start", "race_id"))
+    nobody = roster.sparkSession.createDataFrame([], "steam_id string, rating double")
+    return rate_period(entries, nobody).groupBy("steam_id").agg(
+        F.max_by("rating", "step").alias("rating"), F.sum("races").alias("rated_races"),
+        F.greatest(F.max("rating"), F.lit(FIRST_RATING)).alias("peak"))

@@ -7,7 +7,7 @@ the compound) and reuse the race partitioning of both inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.pits import with_stints
@@ -100,3 +100,24 @@ def lap_consistency(details: DataFrame) -> DataFrame:
         F.stddev_samp("lap_time").alias("stddev_lap_time"), F.min("lap_time").alias("best_lap_time"))
     return per.select("race_id", "driver_id", "laps", "mean_lap_time", "stddev_lap_time",
                       (F.col("stddev_lap_time") / F.col("mean_lap_time")).alias("cv"), "best_lap_time")
+
+
+def pit_strategies(race_results: DataFrame, events: DataFrame, stints: DataFrame, compounds: DataFrame) -> DataFrame:
+    """Finishers by track, race distance and order of tire compounds: how many, wins and relative time.
+
+    relative_time is a finish time over the smallest one among the race's finishers.
+    """
+    named = stints.join(compounds.select("race_id", "compound", "name"), ["race_id", "compound"], "left")
+    stint = F.struct("stint", F.coalesce("name", F.lit("?")).alias("name"))
+    plans = named.groupBy("race_id", F.col("driver_id").alias("driver_index")).agg(F.array_sort(F.collect_list(stint)).alias("stints"))
+    races = events.where("track_guid is not null and max_laps is not null and not coalesce(hotlapping, false)")
+    finished = race_results.join(races.select("race_id", "track_guid", "max_laps"), "race_id").where(
+        "laps_completed >= max_laps and finish_time > 0")
+    used = finished.groupBy("race_id", "driver_index", "track_guid", "max_laps").agg(
+        F.min("entry_order").alias("entry_order"), F.min_by("finish_time", "entry_order").alias("finish_time")).join(plans, ["race_id", "driver_index"])
+    relative = F.col("finish_time") / F.min("finish_time").over(Window.partitionBy("race_id"))
+    strategy = F.array_join(F.transform("stints", lambda s: s["name"]), " > ")
+    used = used.select("*", relative.alias("relative_time"), strategy.alias("strategy"), (F.size("stints") - 1).alias("stops"))
+    return used.groupBy("track_guid", "max_laps", "strategy").agg(
+        F.first("stops").cast("long").alias("stops"), F.count("*").alias("drivers"), F.count_if(F.col("entry_order") == 0).alias("wins"),
+        F.avg("relative_time").alias("mean_relative_time"), F.min("relative_time").alias("best_relative_time"))

@@ -59,6 +59,22 @@ def test_ratings_match_a_replay_and_resume(season, tmp_path):
         assert (r["races"], r["rating_before"], r["rating"]) == pytest.approx(expected[r["steam_id"], r["day"]], abs=1e-6)
 
 
+def test_race_by_race_ratings_match_a_replay(season):
+    races, tables = season
+    rating, rated, peak = {}, {}, {}
+    for _, _, field in sorted((s, r, f) for r, s, f in races if s):
+        humans = [s for s in dict.fromkeys(field) if s != "0"]
+        before = {s: rating.get(s, 1500) for s in humans}
+        for i, own in enumerate(humans if len(humans) > 1 else []):
+            gain = sum((i < j) - 1 / (1 + 10 ** ((before[o] - before[own]) / 400)) for j, o in enumerate(humans) if i != j)
+            rating[own] = before[own] + 32 / (len(humans) - 1) * gain
+            rated[own], peak[own] = rated.get(own, 0) + 1, max(peak.get(own, 1500), rating[own])
+    rows = {r["steam_id"]: r for r in ratings.driver_ratings(*tables).collect()}
+    assert set(rows) == set(rating)
+    for s, r in rows.items():
+        assert (r["rating"], r["rated_races"], r["peak"]) == pytest.approx((rating[s], rated[s], peak[s]), abs=1e-6)
+
+
 def test_sessions_match_a_replay(season):
     races, tables = season
     starts, expected = {}, []
