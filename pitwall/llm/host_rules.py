@@ -17,6 +17,8 @@ LEAST_WORDS = 20
 MOST_REPEATED = 30
 # A host is rejected if more than this share of its documents is expected to fail.
 MOST_FAILURES = 0.5
+# The prior never outweighs this many documents, so a host with many is judged by its own.
+MOST_PRIOR = 100.0
 
 
 def repeated_words(words: list[list[bytes]]) -> np.ndarray:
@@ -67,21 +69,38 @@ def add_measures(docs: DataFrame, text: str = "text", out: str = "quality") -> D
     return measured.withColumn(out, m.withField("failed", failed))
 
 
+def likeness(hosts: int, documents: float, squares: float, failures: int, between: float) -> float:
+    """How alike documents of one host are: the correlation of their failures, from 0 to a half.
+
+    By moments: the spread of the hosts' rates about the overall one, less what chance contributes.
+    ``squares`` sums the hosts' squared numbers of documents, ``between`` their failures squared per document.
+    """
+    if not documents or not 0 < failures < documents:
+        return 0.0
+    overall = failures / documents
+    spread = (between - failures * overall) / (overall * (1 - overall))
+    room = documents - squares / documents - (hosts - 1)
+    return min(max((spread - (hosts - 1)) / room, 0.0), 0.5) if room > 0 else 0.0
+
+
 def host_verdicts(rows: DataFrame, host: str, failed: str, most: float = MOST_FAILURES) -> DataFrame:
     """host, documents, failures, rate (shrunk) and rejected for every host; no host is one host.
 
-    Each host's failure rate is drawn towards the rates of all hosts: a beta prior with their mean
-    and variance counts as so many documents more. Hosts with few documents thus need strong
-    evidence. With one host, or equal rates, the prior is the overall rate with the weight of one document.
+    Each host's failure rate is drawn towards that of all hosts: a beta prior counts as so many
+    documents more. Its weight comes from how much more the hosts' rates differ than chance alone would
+    make them with their numbers of documents. If they do not, one host tells nothing of its own.
     """
     hosts = rows.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("documents"), F.sum(F.col(failed).cast("long")).alias("failures"))
-    all_hosts = hosts.select((F.col("failures") / F.col("documents")).alias("r")).agg(
-        F.avg("r").alias("mean"), F.var_pop("r").alias("variance")).first()
-    mean, variance = all_hosts["mean"] or 0.0, all_hosts["variance"] or 0.0
-    spread = mean * (1 - mean)
-    weight = spread / variance - 1 if 0 < variance < spread else 1.0
-    rate = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
+    n, f = F.col("documents").cast("double"), F.col("failures")
+    sums = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("n"), F.sum(n * n).alias("squares"), F.sum(f).alias("f"),
+                     F.sum(f * f / n).alias("between")).first()
+    alike = likeness(sums["hosts"], sums["n"] or 0.0, sums["squares"] or 0.0, sums["f"] or 0, sums["between"] or 0.0)
+    # The mean rate of hosts: large ones count for more, but less so the more hosts differ.
+    share = n / (1 + alike * (n - 1))
+    mean = hosts.agg(F.sum(share * f / n) / F.sum(share)).first()[0] or 0.0
+    weight = min(1 / alike - 1, MOST_PRIOR) if alike else MOST_PRIOR
+    rate = (f + mean * weight) / (n + weight)
     return hosts.select("host", "documents", "failures", rate.alias("rate"), (rate > most).alias("rejected"))
 
 

@@ -139,6 +139,42 @@ def test_hosts_with_few_documents_need_strong_evidence(spark):
     assert verdicts["bad"] and not verdicts["good"] and not verdicts[None]
 
 
+def test_chance_alone_rejects_no_small_host(spark):
+    # Made-up hosts that all fail one document in ten: by chance, some of three documents fail two.
+    rng = np.random.default_rng(10)
+    rows = [(f"h{i}", bool(rng.random() < 0.1)) for i in range(10_000) for _ in range(3 if i < 1000 else 1)]
+    verdicts = host_rules.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean"), "host", "failed").toPandas()
+    assert (verdicts.failures[verdicts.documents == 3] > 1).any() and not verdicts.rejected.any()
+
+
+def test_prior_recovers_how_much_hosts_differ(spark):
+    # Rates drawn from a beta distribution with mean 0.25 and the weight of 8 documents.
+    rng = np.random.default_rng(11)
+    hosts = [(int(n), int(rng.binomial(n, rng.beta(2, 6)))) for n in rng.integers(1, 12, 4000)]
+    n, f = np.array(hosts).T
+    alike = host_rules.likeness(len(n), float(n.sum()), float((n * n).sum()), int(f.sum()), float((f * f / n).sum()))
+    assert 1 / alike - 1 == pytest.approx(8, rel=0.15)
+    rows = [(i, k < f) for i, (n, f) in enumerate(hosts[:1000]) for k in range(n)]
+    got = host_rules.host_verdicts(spark.createDataFrame(rows, "host long, failed boolean"), "host", "failed").toPandas().sort_values("host")
+    assert np.abs(got.rate - (f[:1000] + 2) / (n[:1000] + 8)).max() < 0.06
+
+
+def test_measures_match_a_plain_count():
+    import re
+
+    # Made-up texts of few words, so that lines and windows repeat.
+    rng = np.random.default_rng(12)
+    texts = [None, "", "\n \n", "é " * 40] + ["".join(w + str(rng.choice([" ", "\n", "\t", "\r\n"], p=[0.8, 0.1, 0.05, 0.05]))
+                                                 for w in rng.choice(["a", "b#", "ü|", "\xa0", "*"], rng.integers(0, 60), p=[0.6, 0.1, 0.1, 0.1, 0.1])) for _ in range(300)]
+    got = host_rules.measure(storage.pa.array([t and t.encode() for t in texts], storage.pa.binary())).to_pylist()
+    for text, row in zip(texts, got, strict=True):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        again = {j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(i, i + 8)}
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert list(row.values()) == [len(words), len("".join(words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(again)]
+
+
 def test_probabilities_sum_over_all_segmentations():
     pieces = [bytes([b]) for b in b"ab "] + [b"ab", b"b ", b"ab "]
     scores = lm_scoring.normalised(np.arange(1.0, 13.0), len(pieces), 0)
