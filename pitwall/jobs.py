@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.session import work_dir
 
 from pitwall.operators import car_state, laps, pits, results, telemetry
-from pitwall.plans import careers, corrections, export, models, quality, race_laps, ratings, standings, tires, tracks
+from pitwall.plans import careers, corrections, export, models, pace, quality, race_laps, ratings, standings, tires, tracks
 from pitwall.plans import result_sheets as sheets
 from pitwall.plans import track_activity as track_days
 from pitwall.sources import ledger, race_json, race_log, tables, versioned
@@ -510,6 +510,12 @@ def log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return export.export_race_log(tables.race_log(spark, data_dir), tables.deliveries(spark, data_dir), out_dir)
 
 
+def driver_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pace of human accounts from clean laps, comparable across tracks."""
+    t, logs = _RaceTables(spark, data_dir), ledger.current_exports(tables.deliveries(spark, data_dir)).where("kind = 'log'")
+    return pace.driver_pace(pace.clean_laps(t.laps(), t.roster(), t.events(), _events(spark, data_dir), logs))
+
+
 def result_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV result sheet for each race to a new folder; returns their rows."""
     t, deliveries = _RaceTables(spark, data_dir), tables.deliveries(spark, data_dir)

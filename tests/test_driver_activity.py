@@ -123,3 +123,25 @@ def test_car_state_is_the_latest_reading(spark, monkeypatch):
         known = [e for e in events if e.driver_id == driver and tick is not None and e.time <= tick]
         last = max(known, key=lambda e: (e.time, e.seq), default=None)
         assert rows[driver, lap, cp] == ((last.seq, (tick - last.time) / 10000, last.fuel_percentage) if last else (None, None, None))
+
+
+def test_pace_solves_the_least_squares_problem(spark):
+    import numpy as np
+
+    from pitwall.plans import pace
+
+    # Made-up laps: accounts 0 to 5 share tracks a to c, 6 and 7 share d and e; many laps are one account's.
+    rng = np.random.default_rng(14)
+    laps = [(int(rng.choice(6, p=[0.5, 0.1, 0.1, 0.1, 0.1, 0.1])), str(rng.choice(list("abc")))) for _ in range(300)]
+    laps += [(int(rng.integers(6, 8)), str(rng.choice(list("de")))) for _ in range(20)]
+    times = [60 * (1 + ord(t) - 97) * (1 + 0.02 * s) * rng.uniform(0.97, 1.03) for s, t in laps]
+    tracks = sorted({t for _, t in laps})
+    design = np.zeros((len(laps) + 8, 8 + len(tracks)))
+    for row, (s, t) in enumerate(laps):
+        design[row, s] = design[row, 8 + tracks.index(t)] = 1
+    design[len(laps):, :8] = np.eye(8)
+    expected = np.exp(np.linalg.lstsq(design, np.r_[np.log(times), np.zeros(8)], rcond=None)[0][:8])
+    clean = spark.createDataFrame([(str(s), t, float(x)) for (s, t), x in zip(laps, times)], "steam_id string, track_guid string, lap_time double")
+    rows = {int(r["steam_id"]): r for r in pace.driver_pace(clean).collect()}
+    assert [rows[i]["pace"] for i in range(8)] == pytest.approx(expected.tolist(), rel=1e-6)
+    assert sum(r["laps"] for r in rows.values()) == len(laps) and pace.driver_pace(clean.limit(0)).count() == 0

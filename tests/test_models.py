@@ -83,3 +83,11 @@ def test_finish_position_model_beats_the_mean(spark):
     row = test.agg(F.avg(F.abs(F.col("predicted") - F.col("finish_position"))).alias("model"),
                    F.avg(F.abs(F.lit(mean) - F.col("finish_position"))).alias("baseline")).collect()[0]
     assert row.model < row.baseline
+
+
+def test_linear_model_takes_thousands_of_tracks(spark):
+    rows = spark.range(20000).select(
+        F.concat(F.lit("t"), F.col("id") % 5000).alias("track"), (F.col("id") % 7).cast("double").alias("x"), F.lit("train").alias("split"))
+    rows = rows.withColumn("y", F.col("x") * 2 + F.length("track"))
+    out = models._fit_and_predict(rows, "y", ["track"], ["x"], ["y"])
+    assert out.agg(F.avg(F.abs(F.col("y") - F.col("predicted")))).first()[0] < 0.2
