@@ -15,7 +15,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,9 @@ from pitwall.llm.storage import WordCache, documents, in_slices
 VOCABULARY_FILE = "word_bpe_49k.json"
 NO_MERGE = np.iinfo(np.int32).max
 # What the vocabulary's split pattern matches in lower-case text; a line feed ends a chunk here.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+# Only these characters below PLAIN_BELOW are numbers without being digits.
+FRACTIONS = "²³¹¼½¾"
+WORDS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[^\W\d_{FRACTIONS}]+|[\d{FRACTIONS}]|(?:[^\w\s]|_)+|\n")
 # Below this letter no character changes in normal form C, and lower() follows no context.
 PLAIN_BELOW = "ɐ"
 # White space as the vocabulary's normalizer sees it. str.split() also splits at these four:
@@ -160,27 +161,25 @@ class WordBpe:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each whole text as little-endian unsigned 32-bit integers; null: none."""
-        split = []
+        chunks, ends = [], []
         for text in texts:
             text = text or ""
             for part in self.special_pattern.split(text) if "<|" in text else [text]:
                 if part in self.specials:
-                    split.append([part])
+                    chunks.append(part)
                 else:
-                    split.append(CHUNKS.findall(part) if any(s in part for s in SEPARATORS) else part.split())
-            split.append(None)
-        seen = set().union(*filter(None, split))
-        if new := list(seen.difference(self.cache)):
+                    chunks += CHUNKS.findall(part) if any(s in part for s in SEPARATORS) else part.split()
+            ends.append(len(chunks))
+        # One look-up for each chunk; only those that are new need another.
+        ids = list(map(self.cache.get, chunks))
+        missing = [i for i, known in enumerate(ids) if known is None]
+        new = list({chunks[i] for i in missing})
+        if new:
             self.learn(new)
-        ids, out, start = self.cache.__getitem__, [], []
-        for part in split:
-            if part is None:
-                out.append(start[0] if len(start) == 1 else b"".join(start))
-                start = []
-            else:
-                start.append(b"".join(map(ids, part)))
-        self.cache.settle(seen, new)
-        return out
+            for i in missing:
+                ids[i] = self.cache[chunks[i]]
+        self.cache.settle(chunks, new)
+        return [b"".join(ids[start:end]) for start, end in zip([0, *ends], ends)]
 
     def decode(self, ids: bytes) -> str:
         """The tokens' strings with spaces between, as the library gives them for this vocabulary."""

@@ -79,8 +79,8 @@ class WordCache(dict):
     def size_of(self, lengths: list[int]) -> int:
         return len(lengths) * self.ENTRY_BYTES + sum(lengths) * self.LETTER_BYTES
 
-    def settle(self, seen: set, new: Collection) -> None:
-        """Call at the end of a slice with its distinct words and those of them that were added."""
+    def settle(self, seen: Iterable, new: Collection) -> None:
+        """Call at the end of a slice with its words and those that were added for it, each once."""
         lengths = list(map(len, new))
         if max(lengths, default=0) > self.LONGEST:
             for word in [w for w in new if len(w) > self.LONGEST]:
@@ -88,7 +88,7 @@ class WordCache(dict):
             lengths = [n for n in lengths if n <= self.LONGEST]
         self.held += self.size_of(lengths)
         if self.held > self.most_bytes:
-            kept = {w: self[w] for w in seen.difference(new)}
+            kept = {w: self[w] for w in set(seen).difference(new)}
             self.held = self.size_of(list(map(len, kept)))
             if self.held > self.most_bytes / 2:
                 kept, self.held = {}, 0

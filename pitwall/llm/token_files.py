@@ -17,7 +17,7 @@ from pitwall.llm.bpe import encoder, vocabulary_path
 from pitwall.llm.storage import documents, in_slices, stored
 from pitwall.session import work_dir
 
-STRIDE = 256
+STRIDE = 64
 BLOCK_IDS = 1 << 18
 LONGEST_CODE = 16
 END_ID = 2
