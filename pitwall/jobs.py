@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.session import work_dir
+from pitwall.session import lasting_dir, work_dir
 
 from pitwall.operators import car_state, laps, pits, results, telemetry
 from pitwall.plans import careers, corrections, export, models, pace, quality, race_laps, ratings, standings, tires, tracks
+from pitwall.plans import public_copies
 from pitwall.plans import result_sheets as sheets
 from pitwall.plans import track_activity as track_days
 from pitwall.sources import ledger, race_json, race_log, tables, versioned
@@ -590,3 +591,10 @@ def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finishing-position predictions from grid, track, vehicle and form."""
     t = _RaceTables(spark, data_dir)
     return models.finish_position_model(t.results(), t.roster(), t.events())
+
+
+def public_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None, key_dir: str | None = None) -> DataFrame:
+    """Copies of all current race files with pseudonyms in place of accounts and names."""
+    return public_copies.publish_copies(
+        tables.race_json(spark, data_dir), tables.race_log(spark, data_dir), tables.deliveries(spark, data_dir),
+        out_dir or work_dir(spark, "public-exports"), key_dir or lasting_dir(spark, "keys"))

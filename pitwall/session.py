@@ -75,6 +75,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base.rstrip("/"), "pitwall-work", name + "-" + os.urandom(6).hex())
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder that later sessions find again, where the cluster names a checkpoint folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return os.path.join(base.rstrip("/"), "pitwall-" + name)
+
+
 def shared(df):
     """Keep an intermediate that several branches of one plan read, computed once.
 

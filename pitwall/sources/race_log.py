@@ -32,18 +32,20 @@ def log_files(race_log: DataFrame, deliveries: DataFrame) -> DataFrame:
     return current_contents(race_log, deliveries, "log").repartition("race_id")
 
 
-def log_lines(files: DataFrame) -> DataFrame:
+def log_lines(files: DataFrame, ending: str | None = None) -> DataFrame:
     """Split files into numbered lines (from 1) in file order.
 
     Lines end at a line feed; a trailing carriage return is removed and a final line feed
     does not start another line. Extra columns of ``files`` other than content are kept.
+    ``ending`` names a further column for the carriage return that was removed, if any.
     """
     parts = F.split(F.col("content"), "\n", -1)
     kept = F.when(F.col("content").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     keep = [c for c in files.columns if c != "content"]
     lines = files.select(*keep, F.posexplode(kept).alias("pos", "raw"))
     return lines.select(*keep, (F.col("pos") + 1).cast("long").alias("line_no"),
-                        F.regexp_replace("raw", "\r\\z", "").alias("line"))
+                        F.regexp_replace("raw", "\r\\z", "").alias("line"),
+                        *([F.regexp_extract("raw", "\r\\z", 0).alias(ending)] if ending else []))
 
 
 # Typed views of the tokens, parsed once per line: (column, token index, parser).
