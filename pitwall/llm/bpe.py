@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +29,13 @@ FRACTIONS = "²³¹¼½¾"
 WORDS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[^\W\d_{FRACTIONS}]+|[\d{FRACTIONS}]|(?:[^\w\s]|_)+|\n")
 # Below this letter no character changes in normal form C, and lower() follows no context.
 PLAIN_BELOW = "ɐ"
-# White space as the vocabulary's normalizer sees it. str.split() also splits at these four:
+# White space as the vocabulary's normalizer sees it. Splitting by Unicode's also splits at these four:
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 CHUNKS = re.compile("[^\t-\r \x85\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 
+# Texts with one of those, or perhaps a special token, are split by the patterns above.
+UNUSUAL = r"<\||[\x1c-\x1f]"
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
@@ -46,6 +50,17 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256)]
 
 
+def in_order(pool: np.ndarray, length: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put pieces of ``pool``, which have these lengths, in the order that ``code`` lists them.
+
+    Also returns how much lies before each listed piece, and at the end.
+    """
+    size = length[code]
+    reached = np.r_[0, np.cumsum(size)]
+    start = np.cumsum(length) - length
+    return pool[np.repeat(start[code] - reached[:-1], size) + np.arange(reached[-1])], reached
+
+
 class WordBpe:
     """Encoder and decoder of one vocabulary, with a bounded cache of encoded chunks."""
 
@@ -77,7 +92,7 @@ class WordBpe:
         keys = left * self.size + right
         self.rank_at = np.argsort(keys).astype(np.int32)
         self.keys = keys[self.rank_at]
-        self.cache = WordCache({s: i.to_bytes(4, "little") for s, i in self.specials.items()})
+        self.cache = WordCache({"": b""} | {s: i.to_bytes(4, "little") for s, i in self.specials.items()})
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of symbols, by binary search over the sorted pair keys."""
@@ -148,38 +163,50 @@ class WordBpe:
         symbols[last] = self.final[raw[last]]
         symbols, word = self.merge(symbols, np.repeat(np.arange(len(words), dtype=np.int32), lengths))
         length = np.bincount(word, minlength=len(words))
-        start = np.cumsum(length) - length
-        ends = np.r_[np.flatnonzero(code == number.get("\n", -1)), len(code)]
-        size = np.where(code == number.get("\n", -1), 0, length[code])
-        place = np.repeat(start[code] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        flat = symbols[place].astype("<u4").tobytes()
-        ends = np.r_[0, np.cumsum(size)][ends] * 4
-        begin = 0
+        between = number.get("\n", -1)
+        if between >= 0:  # the line feed itself has no ids in the chunks
+            symbols, length[between] = symbols[word != between], 0
+        flat, reached = in_order(symbols.astype("<u4"), length, code)
+        ends = reached[np.r_[np.flatnonzero(code == between), len(code)]] * 4
+        flat, begin = flat.tobytes(), 0
         for chunk, end in zip(chunks, ends.tolist(), strict=True):
             self.cache[chunk] = flat[begin:end]
             begin = end
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each whole text as little-endian unsigned 32-bit integers; null: none."""
-        chunks, ends = [], []
-        for text in texts:
-            text = text or ""
-            for part in self.special_pattern.split(text) if "<|" in text else [text]:
-                if part in self.specials:
-                    chunks.append(part)
-                else:
-                    chunks += CHUNKS.findall(part) if any(s in part for s in SEPARATORS) else part.split()
-            ends.append(len(chunks))
-        # One look-up for each chunk; only those that are new need another.
+    def chunks(self, text: str) -> list[str]:
+        """The text's parts between white space, with special tokens as parts of their own."""
+        out = []
+        for part in self.special_pattern.split(text):
+            out += [part] if part in self.specials else CHUNKS.findall(part)
+        return out
+
+    def encode(self, texts: pa.Array | Iterable[str | None]) -> list[bytes]:
+        """The ids of each whole text as little-endian unsigned 32-bit integers; null: none.
+
+        Every different chunk of the texts is looked up once.
+        """
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        parts = pc.utf8_split_whitespace(texts)
+        if unusual := np.flatnonzero(pc.match_substring_regex(texts, UNUSUAL).fill_null(False)).tolist():
+            order = np.arange(len(texts))
+            order[unusual] = len(texts) + np.arange(len(unusual))
+            own = pa.array([self.chunks(t) for t in texts.take(pa.array(unusual)).to_pylist()], parts.type)
+            parts = pa.concat_arrays([parts, own]).take(pa.array(order))
+        coded = parts.flatten().dictionary_encode()
+        chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self.cache.get, chunks))
         missing = [i for i, known in enumerate(ids) if known is None]
-        new = list({chunks[i] for i in missing})
+        new = [chunks[i] for i in missing]
         if new:
             self.learn(new)
-            for i in missing:
-                ids[i] = self.cache[chunks[i]]
+            for i, chunk in zip(missing, new, strict=True):
+                ids[i] = self.cache[chunk]
         self.cache.settle(chunks, new)
-        return [b"".join(ids[start:end]) for start, end in zip([0, *ends], ends)]
+        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, reached = in_order(np.frombuffer(b"".join(ids), "<u4"), length, coded.indices.to_numpy())
+        ends = reached[np.cumsum(pc.list_value_length(parts).fill_null(0).to_numpy())] * 4
+        flat = flat.tobytes()
+        return [flat[start:end] for start, end in zip([0, *ends.tolist()], ends.tolist())]
 
     def decode(self, ids: bytes) -> str:
         """The tokens' strings with spaces between, as the library gives them for this vocabulary."""
@@ -204,7 +231,7 @@ def map_ids(docs: DataFrame, path: str, make: Callable[[pa.Array, list[bytes]],
     def encode(batches):
         bpe = encoder(path)
         for batch in in_slices(batches):
-            yield make(batch.column(0), [x + tail for x in bpe.encode(batch.column(1).to_pylist())])
+            yield make(batch.column(0), [x + tail for x in bpe.encode(batch.column(1))])
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")

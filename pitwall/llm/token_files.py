@@ -110,7 +110,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int = END_ID) ->
         bpe, total = encoder(vocabulary), np.zeros(size, np.int64)
         tail = np.array([end_id], kind).tobytes()
         for batch in in_slices(batches):
-            ids = [np.frombuffer(x, "<u4").astype(kind).tobytes() + tail for x in bpe.encode(batch.column(1).to_pylist())]
+            ids = [np.frombuffer(x, "<u4").astype(kind).tobytes() + tail for x in bpe.encode(batch.column(1))]
             total += np.bincount(np.frombuffer(b"".join(ids), kind), minlength=size)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], ["doc_id", "ids", "counts"])
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total.tobytes()])], ["doc_id", "ids", "counts"])
