@@ -53,7 +53,8 @@ def spread_pivots(sample: np.ndarray, count: int = PIVOTS) -> np.ndarray:
 
 
 def search_block(query_pivots: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
-                 pivots: np.ndarray, vectors: np.ndarray, ids: np.ndarray, nearest: int) -> list[tuple[int, int, float]]:
+                 pivots: np.ndarray, vectors: np.ndarray, ids: np.ndarray, nearest: int,
+                 reach: float = REACH) -> list[tuple[int, int, float]]:
     """The nearest vectors of one index block for each query, as (query id, vector id, cosine)."""
     order = np.argsort(ids, kind="stable")  # equal distances then go to smaller ids
     pivots, vectors, ids = pivots[order], unit(vectors[order]), ids[order]
@@ -79,17 +80,19 @@ def search_block(query_pivots: np.ndarray, queries: np.ndarray, query_ids: np.nd
             near, cosine = np.append(near, more), np.append(cosine, closeness)
             best = np.lexsort((ids[near], -cosine))[:nearest]
             near, cosine = near[best], cosine[best]
-            if 1 - closeness.max() > REACH * (1 - cosine[-1]):
+            if 1 - closeness.max() > reach * (1 - cosine[-1]):
                 break
         found += [(query_id, int(i), float(c)) for i, c in zip(ids[near], cosine, strict=True)]
     return found
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = 5, key: str = "vec_id", vector: str = "embedding",
+                    reach: float = REACH) -> DataFrame:
     """query_id, rank (from 1), the found vector's id and its cosine, for every query row.
 
     Every row is indexed and a candidate of all queries but its own. Vectors that are null, zero,
     or hold a null or non-finite component take no part; all others must have the same length.
+    An infinite ``reach`` ranks every vector by its cosine, so that the result is exact.
     Queries and index meet in blocks of bounded size, so a task never holds more than one of each.
     """
     x = F.col(vector)
@@ -117,7 +120,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = 5, key:
         if queries.num_rows and index.num_rows:
             own, filed = (np.array([np.frombuffer(p, np.uint8) for p in t["pivots"].to_pylist()], np.int64) for t in (queries, index))
             found = search_block(own, matrix(queries["vector"]), queries["id"].to_numpy(), filed, matrix(index["vector"]),
-                                 index["id"].to_numpy(), nearest)
+                                 index["id"].to_numpy(), nearest, reach)
         columns = list(zip(*found, strict=True)) or [[], [], []]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                         names=["query_id", key, "score"])

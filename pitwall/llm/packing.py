@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.bpe import map_ids, vocabulary_path
-from pitwall.llm.storage import documents, number_rows, stored
+from pitwall.llm.storage import documents, number_rows, stored, unused
 
 END_ID = 0
 
@@ -71,14 +71,15 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 2048) -> DataFrame
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     if histogram and not 1 <= min(histogram) <= max(histogram) <= capacity:
         raise ValueError(f"lengths must lie between 1 and {capacity}")
+    rank, size, low, high, first, each, used = (unused(pieces, n) for n in ("_rank", "_size", "_low", "_high", "_first", "_each", "_used"))
     plan = pieces.sparkSession.createDataFrame(
-        plan_slots(histogram, capacity),
-        "_length int, _from long, _to long, _first long, _each int, _used int")
-    ranked = number_rows(pieces, ["length"], order, "_rank")
-    place = F.col("_rank") - F.col("_from")
-    return ranked.join(F.broadcast(plan), (F.col("length") == F.col("_length")) & F.col("_rank").between(F.col("_from"), F.col("_to"))
-                       ).select(*pieces.columns, (F.col("_first") + F.floor(place / F.col("_each"))).alias("sequence_id"),
-                                (F.col("_used") + place % F.col("_each") * F.col("length")).cast("long").alias("offset"))
+        plan_slots(histogram, capacity), f"{size} int, {low} long, {high} long, {first} long, {each} int, {used} int")
+    ranked = number_rows(pieces, ["length"], order, rank)
+    place = F.col(rank) - F.col(low)
+    kept = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    return ranked.join(F.broadcast(plan), (F.col("length") == F.col(size)) & F.col(rank).between(F.col(low), F.col(high))
+                       ).select(*kept, (F.col(first) + F.floor(place / F.col(each))).alias("sequence_id"),
+                                (F.col(used) + place % F.col(each) * F.col("length")).cast("long").alias("offset"))
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:

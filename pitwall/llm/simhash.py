@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
-from pitwall.llm.storage import add_from_text, documents, stored
+from pitwall.llm.storage import add_from_text, documents, stored, unused
 
 HASH_SEED = 42
 MOST_BITS = 2
@@ -125,13 +125,15 @@ def group_near_duplicates(prints: DataFrame) -> DataFrame:
 
     Documents link if their fingerprints differ in at most two bits. Equal fingerprints are
     taken together first, so copies cost nothing. A row with a null doc_id links others but
-    never names a component. ``prints`` is read twice.
+    never names a component. ``prints`` is read twice; a column component_id that it has is replaced.
     """
+    prints = prints.drop("component_id")
+    own = unused(prints, "_print")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
     found = components(near_links(nodes.where("node is not null")))
     named = nodes.join(found.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left").select(
-        F.col("fingerprint").alias("_print"), F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, F.col("fingerprint") == F.col("_print")).drop("_print")
+        F.col("fingerprint").alias(own), F.coalesce("component", "node").alias("component_id"))
+    return prints.join(named, F.col("fingerprint") == F.col(own)).drop(own)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
