@@ -1,10 +1,12 @@
 """Physical plan checks: the per-race partitioning is reused and no slow operators appear."""
 
 import os
+import re
 
 import pytest
 
 from pitwall import jobs
+from pitwall.sources import ledger
 
 PER_RACE = ["lap_results", "checkpoint_times", "sector_times", "lap_details", "telemetry_events", "lap_windows",
             "pit_stops", "gap_to_leader", "laps_led"]
@@ -57,3 +59,13 @@ def test_lap_windows_reuse_the_race_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", [
+    "lap_details",
+])
+def test_race_partitions_grow_with_the_text(spark, data_dir, monkeypatch, name):
+    """More text gives more tasks of the same size, not larger ones."""
+    monkeypatch.setattr(ledger, "TEXT_PER_TASK", 20_000)
+    parts = re.findall(r"hashpartitioning\(race_id#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(getattr(jobs, name)(spark, data_dir)))
+    assert parts and min(map(int, parts)) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
