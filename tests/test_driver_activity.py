@@ -75,6 +75,37 @@ def test_race_by_race_ratings_match_a_replay(season):
         assert (r["rating"], r["rated_races"], r["peak"]) == pytest.approx((rating[s], rated[s], peak[s]), abs=1e-6)
 
 
+def test_ratings_do_not_depend_on_the_periods(season, tmp_path, monkeypatch):
+    _, tables = season
+    whole = {r["steam_id"]: r for r in ratings.driver_ratings(*tables).collect()}
+    days = {(r["steam_id"], r["day"]): r for r in ratings.driver_rating_history(*tables, str(tmp_path / "a")).collect()}
+    monkeypatch.setattr(ratings, "ENTRIES_AT_ONCE", 60)
+    assert {r["steam_id"]: r for r in ratings.driver_ratings(*tables).collect()} == whole
+    cut = ratings.driver_rating_history(*tables, str(tmp_path / "b")).collect()
+    assert {(r["steam_id"], r["day"]): r for r in cut} == days
+    assert len(list((tmp_path / "b" / ratings.HISTORY).iterdir())) > 2
+
+
+@pytest.mark.parametrize("by_day", [False])
+def test_long_careers_are_rated_in_one_go(spark, tmp_path, monkeypatch, by_day):
+    """The number of tables stored on the way does not grow with the races of an account."""
+    races = spark.range(600).selectExpr("concat('r', id) as race_id", "id")
+    roster = races.selectExpr("race_id", "explode(array(0L, 1L)) as driver_index", "false as ai").selectExpr(
+        "*", "if(driver_index = 0, 'a', 'b') as steam_id")
+    results = roster.selectExpr("race_id", "driver_index", "driver_index as entry_order")
+    starts = races.selectExpr("race_id", "concat(date_add(date'2025-01-01', int(id / 2)), 'T10:00:00Z') as utc_start_time")
+    stored = []
+    for name in ("materialize", "write_batch"):
+        monkeypatch.setattr(ratings, name, lambda df, *a, keep=getattr(ratings, name): stored.append(1) or keep(df, *a))
+    if by_day:
+        rows = ratings.driver_rating_history(roster, results, starts, str(tmp_path)).collect()
+        assert len(rows) == 600 and {r["races"] for r in rows} == {2}
+    else:
+        rows = ratings.driver_ratings(roster, results, starts).collect()
+        assert {r["rated_races"] for r in rows} == {600}
+    assert len(stored) < 5
+
+
 def test_sessions_match_a_replay(season):
     races, tables = season
     starts, expected = {}, []
