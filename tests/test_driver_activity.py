@@ -86,7 +86,7 @@ def test_ratings_do_not_depend_on_the_periods(season, tmp_path, monkeypatch):
     assert len(list((tmp_path / "b" / ratings.HISTORY).iterdir())) > 2
 
 
-@pytest.mark.parametrize("by_day", [False])
+@pytest.mark.parametrize("by_day", [False, True])
 def test_long_careers_are_rated_in_one_go(spark, tmp_path, monkeypatch, by_day):
     """The number of tables stored on the way does not grow with the races of an account."""
     races = spark.range(600).selectExpr("concat('r', id) as race_id", "id")
