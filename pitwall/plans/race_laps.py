@@ -64,8 +64,10 @@ def overtakes(checkpoint_times: DataFrame, events: DataFrame) -> DataFrame:
     x = checkpoint_times.filter(F.col("cp_time").isNotNull()).join(racing, "race_id", "left_semi")
     side = F.struct("driver_index", "position", F.round(F.col("cp_time") * TICKS_PER_SECOND).cast("long").alias("tick"))
     point = ["race_id", "lap", "cp"]
-    a, b = x.select(*point, side.alias("a")), x.select(*point, side.alias("b"))
-    pairs = a.join(b, point).filter("a.driver_index < b.driver_index and a.tick <> b.tick")
+    # Pairs come out of each point's own list, so they stay where their race is: only documents are shuffled.
+    field = x.groupBy(*point).agg(F.collect_list(side).alias("field")).filter(F.size("field") > 1)
+    pairs = field.select(*point, "field", F.explode("field").alias("a")).select(*point, "a", F.explode(
+        F.filter("field", lambda b: (F.col("a.driver_index") < b["driver_index"]) & (F.col("a.tick") != b["tick"]))).alias("b"))
     pairs = pairs.withColumn("a_leads", F.expr("a.tick < b.tick"))
     in_order = Window.partitionBy("race_id", "a.driver_index", "b.driver_index").orderBy("lap", "cp")
     changed = pairs.withColumn("led", F.lag("a_leads").over(in_order)).filter("led <> a_leads")

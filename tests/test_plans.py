@@ -69,3 +69,17 @@ def test_race_partitions_grow_with_the_text(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(ledger, "TEXT_PER_TASK", 20_000)
     parts = re.findall(r"hashpartitioning\(race_id#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(getattr(jobs, name)(spark, data_dir)))
     assert parts and min(map(int, parts)) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_overtakes_shuffle_no_pairs(spark, data_dir):
+    """Races are spread once; crossings and pairs of drivers stay with their race."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "true"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = _plan(jobs.overtakes(spark, data_dir))
+        assert "hashpartitioning(race_id" in plan and not re.search(r"hashpartitioning\(race_id#\d+L?, [a-z_]", plan)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
