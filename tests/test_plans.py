@@ -64,6 +64,7 @@ def test_lap_windows_reuse_the_race_partitioning(spark, data_dir):
 @pytest.mark.parametrize("name", [
     "lap_details", "lap_results",
     "race_reconcile",
+    "fuel_per_lap",
 ])
 def test_race_partitions_grow_with_the_text(spark, data_dir, monkeypatch, name):
     """More text gives more tasks of the same size, not larger ones."""
