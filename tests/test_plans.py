@@ -65,6 +65,7 @@ def test_lap_windows_reuse_the_race_partitioning(spark, data_dir):
     "lap_details", "lap_results",
     "race_reconcile",
     "fuel_per_lap",
+    "combined_laps",
 ])
 def test_race_partitions_grow_with_the_text(spark, data_dir, monkeypatch, name):
     """More text gives more tasks of the same size, not larger ones."""
