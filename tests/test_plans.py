@@ -72,6 +72,7 @@ def test_lap_windows_reuse_the_race_partitioning(spark, data_dir):
     "telemetry_events",
     "pit_strategies",
     "stint_summary",
+    "lap_windows",
 ])
 def test_race_partitions_grow_with_the_text(spark, data_dir, monkeypatch, name):
     """More text gives more tasks of the same size, not larger ones."""
