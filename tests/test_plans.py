@@ -73,6 +73,7 @@ def test_lap_windows_reuse_the_race_partitioning(spark, data_dir):
     "pit_strategies",
     "stint_summary",
     "lap_windows",
+    "pit_lap_assignment",
 ])
 def test_race_partitions_grow_with_the_text(spark, data_dir, monkeypatch, name):
     """More text gives more tasks of the same size, not larger ones."""
