@@ -76,6 +76,7 @@ def test_lap_windows_reuse_the_race_partitioning(spark, data_dir):
     "pit_lap_assignment",
     "compound_performance",
     "lap_stats_rollup",
+    "pit_lane_loss",
 ])
 def test_race_partitions_grow_with_the_text(spark, data_dir, monkeypatch, name):
     """More text gives more tasks of the same size, not larger ones."""
