@@ -91,3 +91,9 @@ def test_linear_model_takes_thousands_of_tracks(spark):
     rows = rows.withColumn("y", F.col("x") * 2 + F.length("track"))
     out = models._fit_and_predict(rows, "y", ["track"], ["x"], ["y"])
     assert out.agg(F.avg(F.abs(F.col("y") - F.col("predicted")))).first()[0] < 0.2
+
+
+def test_clusters_compute_the_features_once(spark):
+    rows = spark.range(40).groupBy(F.col("id").cast("string").alias("steam_id")).agg(
+        *[F.max(F.col("id") * (i + 2) % 7).alias(c) for i, c in enumerate(models.STYLE_FEATURES)], F.count("*").alias("races"), F.count("*").alias("laps"))
+    assert "Aggregate" not in models.driver_clusters(rows)._jdf.queryExecution().executedPlan().toString()
