@@ -15,7 +15,7 @@ def conjugate_gradients(system: DataFrame, multiply: Callable[[DataFrame], DataF
     """Solve a symmetric positive definite system: key and x for every row of ``system``.
 
     ``system`` holds key, the right side ``b`` and the matrix's ``diagonal``. ``multiply`` takes (key, p) and
-    returns (key, product) of the matrix with p. Each pass stores one table and brings three sums to
+    returns (key, product) of the matrix with p. Each pass stores one table and brings two sums to
     the driver. It ends when the residual, scaled by the diagonal, has shrunk to ``tolerance``.
     """
     r, ap, p, d = (F.col(c) for c in ("r", "product", "p", "diagonal"))
@@ -25,10 +25,10 @@ def conjugate_gradients(system: DataFrame, multiply: Callable[[DataFrame], DataF
         if size <= tolerance**2 * first or not size:
             return state.select("key", "x")
         state = materialize(state.join(multiply(state.select("key", "p")), "key"))
-        sums = state.agg(F.sum(p * ap).alias("curvature"), F.sum(r * ap / d).alias("mixed"), F.sum(ap * ap / d).alias("square")).first()
-        step = size / sums["curvature"]
-        new = max(size - 2 * step * sums["mixed"] + step**2 * sums["square"], 0.0)
+        step = size / state.agg(F.sum(p * ap)).first()[0]
         rest = r - step * ap
+        # Summed from the residual itself: derived from the last size, it would be rounding noise where one pass solves the system.
+        new = state.agg(F.sum(rest * rest / d)).first()[0]
         state = state.select("key", "diagonal", (F.col("x") + step * p).alias("x"), rest.alias("r"), (rest / d + new / size * p).alias("p"))
         size = new
     raise RuntimeError(f"no solution after {most_passes} passes")
