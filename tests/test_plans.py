@@ -6,7 +6,7 @@ import re
 import pytest
 
 from pitwall import jobs
-from pitwall.sources import ledger
+from pitwall.sources import ledger, race_json
 
 PER_RACE = ["lap_results", "checkpoint_times", "sector_times", "lap_details", "telemetry_events", "lap_windows",
             "pit_stops", "gap_to_leader", "laps_led"]
@@ -97,3 +97,10 @@ def test_overtakes_shuffle_no_pairs(spark, data_dir):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_documents_are_parsed_once(spark):
+    files = spark.createDataFrame([("r", "{}")], "race_id string, content string")
+    kept = race_json.parse_files(files).filter("is_object").select("race_id", "doc.players")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructField(players,ArrayType(StructType(StructField(player,") == 1
